@@ -81,8 +81,12 @@ def finalize_candles(records: DataFrame, interval: str = "1m", delay_intervals:
 
 
 def start_finalize_candles(records, sink, checkpoint, interval="1m", delay_intervals=100, name=None, available_now=True, processing_time=None):
-    """Append each final candle once to the candle table at ``sink`` (Parquet file sink)."""
-    out = finalize_candles(records, interval, delay_intervals)
+    """Append each final candle once to the candle table at ``sink`` (Parquet file sink).
+
+    Rows are repartitioned by stream, so one stream's candles of a batch land in one file
+    and a downstream stream reads every stream's candles in open-time order.
+    """
+    out = finalize_candles(records, interval, delay_intervals).repartition("stream_id")
     w = _writer(out, name or f"finalize_candles-{interval}", checkpoint, "append", available_now, processing_time)
     return w.format("parquet").option("path", sink).start()
 
@@ -292,6 +296,7 @@ def _admit_fold(limit: int, window_us: int):
     def fold(key, batches, state):
         wm_us = state.getCurrentWatermarkMs() * 1000
         s = json.loads(state.get[0]) if state.exists else {"pending": [], "admitted": []}
+        s["pending"] = [tuple(p) for p in s["pending"]]
         if not state.hasTimedOut:
             for pdf in batches:
                 s["pending"].extend(zip(pdf["_us"].astype("int64").tolist(), pdf["request_id"].astype("int64").tolist()))
