@@ -399,3 +399,13 @@ def start_kline_ingest(pages, registry_requests, candle_table, quarantine, topic
         k.unpersist()
 
     return _writer(pages, name, checkpoint, "append", available_now, processing_time).foreachBatch(write).start()
+
+
+def start_merge_candle_store(records, store_root, checkpoint, name="merge_candle_store", available_now=True, processing_time=None):
+    """Upsert each batch of topic records into the candle store (one new version per batch id)."""
+    from candlewick.sources import candle_store
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        candle_store.merge_batch(batch.sparkSession, store_root, batch, int(epoch_id))
+
+    return _writer(records, name, checkpoint, "append", available_now, processing_time).foreachBatch(write).start()
