@@ -106,13 +106,61 @@ def by_interval(interval_col: Column, build) -> Column:
     return expr
 
 
+def _param(interval_col: Column, values: dict) -> Column:
+    table = F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v))])
+    return F.try_element_at(table, interval_col)
+
+
+def _size_us(interval_col: Column) -> Column:
+    return _param(interval_col, {k: v * _MICROS for k, v in INTERVAL_SECONDS.items()})
+
+
+def _origin_us_col(interval_col: Column) -> Column:
+    return _param(interval_col, {k: _origin_us(k) for k in INTERVAL_SECONDS})
+
+
+def _month_start_us(us: Column, months: int = 0) -> Column:
+    day = F.date_from_unix_date(F.floor(us / F.lit(_DAY_US)).cast("int"))
+    first = F.trunc(day, "month")
+    if months:
+        first = F.add_months(first, months)
+    return F.unix_date(first).cast("long") * F.lit(_DAY_US)
+
+
 def bucket_start_for(ts: Column | str, interval_col: Column) -> Column:
-    """Bucket start when the interval is a per-row column; null for an unknown code."""
-    return by_interval(interval_col, lambda code: bucket_start(ts, code))
+    """Bucket start when the interval is a per-row column; null for an unknown code.
+
+    Fixed intervals use their size and origin looked up from a literal map, so the
+    expression stays small whatever the number of codes.
+    """
+    us = F.unix_micros(_col(ts))
+    size, origin = _size_us(interval_col), _origin_us_col(interval_col)
+    fixed = F.timestamp_micros(us - F.pmod(us - origin, size))
+    return F.when(interval_col == F.lit(MONTH), F.timestamp_micros(_month_start_us(us))).otherwise(fixed)
 
 
 def bucket_end_for(start: Column | str, interval_col: Column) -> Column:
-    return by_interval(interval_col, lambda code: bucket_end(start, code))
+    """Exclusive end of the bucket starting at ``start``, for a per-row interval."""
+    us = F.unix_micros(_col(start))
+    fixed = F.timestamp_micros(us + _size_us(interval_col))
+    return F.when(interval_col == F.lit(MONTH), F.timestamp_micros(_month_start_us(us, 1))).otherwise(fixed)
+
+
+def previous_start_for(start: Column | str, interval_col: Column) -> Column:
+    """Start of the bucket before the one starting at ``start``, for a per-row interval."""
+    us = F.unix_micros(_col(start))
+    fixed = F.timestamp_micros(us - _size_us(interval_col))
+    return F.when(interval_col == F.lit(MONTH), F.timestamp_micros(_month_start_us(us, -1))).otherwise(fixed)
+
+
+def bucket_index_for(start: Column | str, interval_col: Column) -> Column:
+    """Ordinal of the bucket starting at ``start`` (consecutive buckets differ by one)."""
+    start = _col(start)
+    us = F.unix_micros(start)
+    fixed = F.floor((us - _origin_us_col(interval_col)) / _size_us(interval_col)).cast("long")
+    day = F.date_from_unix_date(F.floor(us / F.lit(_DAY_US)).cast("int"))
+    month = (F.year(day) * 12 + F.month(day)).cast("long")
+    return F.when(interval_col == F.lit(MONTH), month).otherwise(fixed)
 
 
 def bucket_index(start: Column | str, interval: str) -> Column:

@@ -127,7 +127,7 @@ def build_candles_all_intervals(trades: DataFrame, intervals: list[str] | None =
         "low",
         "close",
         "volume",
-        iv.by_interval(F.col("interval"), lambda c: iv.close_time(F.col("open_time"), c)).alias("close_time"),
+        F.timestamp_micros(F.unix_micros(iv.bucket_end_for(F.col("open_time"), F.col("interval"))) - F.lit(1000)).alias("close_time"),
         "quote_volume",
         "trades",
         "taker_buy_base",

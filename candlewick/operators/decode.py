@@ -111,9 +111,18 @@ def newest_versions(candles: DataFrame, order: str = "offset", keys: tuple = ("s
 def dedupe_candles(records: DataFrame) -> DataFrame:
     """Newest version (greatest offset) of every candle on the topics.
 
+    Invalid records take part with a null ordering, which ``max_by`` ignores, and groups
+    left without a valid record are dropped after the aggregate. Filtering before it would
+    let the optimizer push the validity test under the decode, parsing each value again
+    for every field the test reads.
+
     Idempotent: applied to its own output, keyed the same way, it changes nothing.
     """
-    return newest_versions(valid_candles(records))
+    d = decode_candles(records).withColumn("_order", F.when(F.col("valid"), F.col("offset")))
+    keys = ["stream_id", "open_time"]
+    payload = [c for c in [*CANDLE_FIELDS, "offset"] if c not in keys]
+    newest = d.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col("_order")).alias("v"), F.max("_order").alias("_best"))
+    return newest.where(F.col("_best").isNotNull()).select(*keys, *[F.col("v")[c].alias(c) for c in payload])
 
 
 def final_candles(records: DataFrame) -> DataFrame:

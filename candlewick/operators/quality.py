@@ -50,13 +50,13 @@ def candle_gaps(candles: DataFrame) -> DataFrame:
     aligned = c.where("_aligned").select("stream_id", "open_time")
 
     def nxt(col: Column) -> Column:
-        return iv.by_interval(F.col("_iv"), lambda code: iv.bucket_end(col, code))
+        return iv.bucket_end_for(col, F.col("_iv"))
 
     def prev(col: Column) -> Column:
-        return iv.by_interval(F.col("_iv"), lambda code: iv.previous_start(col, code))
+        return iv.previous_start_for(col, F.col("_iv"))
 
     def idx(col: Column) -> Column:
-        return iv.by_interval(F.col("_iv"), lambda code: iv.bucket_index(col, code))
+        return iv.bucket_index_for(col, F.col("_iv"))
 
     w = Window.partitionBy("stream_id").orderBy("open_time")
     pairs = aligned.withColumn("_next", F.lead("open_time").over(w)).where(F.col("_next").isNotNull()).join(bounds, "stream_id")

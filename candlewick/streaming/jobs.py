@@ -169,17 +169,59 @@ def _candle_fold(interval: str, venue: str):
     return fold
 
 
+def _window_spec(interval: str) -> tuple[str, str | None]:
+    seconds = iv.INTERVAL_SECONDS[interval]
+    # Weekly buckets start on Monday: the epoch fell on a Thursday, four days after one.
+    return f"{seconds} seconds", ("4 days" if interval == "1w" else None)
+
+
 def stream_candles(trades: DataFrame, interval: str, lateness: str = "4 days", venue: str = "kestrel") -> DataFrame:
     """Candles from a trade stream, each emitted once when the watermark (newest trade time
     minus ``lateness``) reaches its bucket end. Repeated trade ids are dropped within the
     lateness bound; trades without a price are skipped.
 
-    Keyed state per (symbol, bucket) is a fixed set of partial aggregates, and an
-    event-time timeout at the bucket end emits it. Bucket ends come from the UTC bucket
-    arithmetic, so calendar months work like any fixed interval.
+    Fixed intervals use Spark's event-time ``window`` aggregate (JVM state, partial
+    aggregation). Calendar months have no fixed length, so they keep a small set of partial
+    aggregates per (symbol, month) in keyed state with an event-time timeout at month end.
     """
     iv.check_interval(interval)
     t = trades.where(F.col("price").isNotNull()).withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["trade_id"])
+    if interval == iv.MONTH:
+        return _stream_month_candles(t, interval, venue)
+    duration, start_time = _window_spec(interval)
+    win = F.window("ts", duration, startTime=start_time) if start_time else F.window("ts", duration)
+    order = F.struct(F.col("ts"), F.col("trade_id"))
+    buy = F.coalesce(F.col("taker_buy"), F.lit(False))
+    notional = F.col("price") * F.col("qty")
+    agg = t.groupBy("symbol", win.alias("w")).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("qty").alias("volume"),
+        F.sum(notional).alias("quote_volume"),
+        F.count(F.lit(1)).alias("trades"),
+        F.coalesce(F.sum(F.when(buy, F.col("qty"))), F.lit(0.0)).alias("taker_buy_base"),
+        F.coalesce(F.sum(F.when(buy, notional)), F.lit(0.0)).alias("taker_buy_quote"),
+    )
+    return agg.select(
+        F.concat(F.lit(venue + "-"), F.lower("symbol"), F.lit("-" + interval)).alias("stream_id"),
+        "symbol",
+        F.col("w.start").alias("open_time"),
+        "open",
+        "high",
+        "low",
+        "close",
+        "volume",
+        F.timestamp_micros(F.unix_micros("w.end") - F.lit(1000)).alias("close_time"),
+        "quote_volume",
+        "trades",
+        "taker_buy_base",
+        "taker_buy_quote",
+    )
+
+
+def _stream_month_candles(t: DataFrame, interval: str, venue: str) -> DataFrame:
     start = iv.bucket_start(F.col("ts"), interval)
     t = t.select(
         "symbol",
