@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import jsontext
@@ -22,12 +22,14 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
 def publishable(messages: DataFrame) -> DataFrame:
     """Messages whose content is a JSON object, as records: per topic, offsets from 0 in
     ``(published_at, message_id)`` order; partition 0, no key, value re-serialised JSON."""
-    ok = classify_messages(messages).where(F.col("kind") == "object")
-    w = Window.partitionBy("topic").orderBy("published_at", "message_id")
-    return ok.select(
+    from candlewick.sources.topics import number_in_topic
+
+    ok = classify_messages(messages).where(F.col("kind") == "object").select("topic", "message_id", "content", "published_at")
+    numbered = number_in_topic(ok, ["published_at", "message_id"])
+    return numbered.select(
         "topic",
         F.lit(0).alias("partition"),
-        (F.row_number().over(w) - 1).cast("long").alias("offset"),
+        "offset",
         "message_id",
         F.to_json(F.try_parse_json("content")).alias("value"),
         F.col("published_at").alias("timestamp"),

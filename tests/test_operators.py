@@ -213,3 +213,16 @@ def test_message_classification(spark):
     assert got == {2: "null", 3: "bad_json", 4: "not_object", 5: "not_object", 6: "bad_json", 7: "not_object"}
     pub = messages.publishable(df).collect()
     assert len(pub) == 1 and json.loads(pub[0].value) == {"a": {"b": [1, "é"]}} and pub[0].offset == 0
+
+
+def test_numbering_in_topic_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from candlewick.sources.topics import number_in_topic
+
+    rows = [("hot" if i % 4 else f"t{i % 7}", i // 3, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "topic string, seq long, pos long").repartition(5)
+    got = number_in_topic(df, ["seq", "pos"]).select("topic", "seq", "pos", "offset")
+    w = Window.partitionBy("topic").orderBy("seq", "pos")
+    want = df.select("topic", "seq", "pos", (F.row_number().over(w) - 1).alias("offset"))
+    assert sorted(got.collect()) == sorted(want.collect())
