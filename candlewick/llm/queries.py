@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.config import new_work_dir
-from candlewick.llm import bytepair, packing, tokenstore
+from candlewick.llm import bytepair, minhash, packing, tokenstore
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +43,8 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
     tokenstore.write_store(_documents(spark, folder), path, _tokenizer("byte_bpe_50k.json"))
     stored = tokenstore.read_store(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share four fifths of their four-word shingles; one of each group is kept."""
+    return minhash.near_duplicates(_documents(spark, folder), words=4, percent=80)
