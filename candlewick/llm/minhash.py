@@ -7,10 +7,14 @@
 3. Signatures are cut into chunks. If two of them differ in fewer than ``2 * CHUNKS`` positions,
    some chunk has at most one difference (pigeonhole). So each chunk enters the index once for
    each of its positions, with that position left out.
-4. First each class meets one other: the smallest class of an index entry, taken from the entry
-   kind they share most often. The links found form groups, and then only classes of different
-   groups meet. A large group of near copies is thus never compared pair by pair.
-5. Every pair that meets and whose sizes and signatures allow the similarity is confirmed or
+4. First each class meets one other. The centre of an index entry is its class that shares most
+   with others; each class meets the centre that it shares most entries with. The links found form
+   groups, and then only classes of different groups meet. Copies that were each changed a little
+   so find their common origin at once, and are not compared with one another.
+5. A shingle that no other class of the second turn has cannot be shared. Where such shingles alone
+   rule out the similarity, two classes do not meet; this spares the many texts that differ from one
+   origin, and from one another, by a little too much.
+6. Every pair that meets and whose sizes and signatures allow the similarity is confirmed or
    refused on the full sets.
 
 All pairs within the distance of step 3 meet. Of pairs at a similarity of exactly 0.8, 99.7 % lie
@@ -180,39 +184,50 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     facts = classes.select("id", "n", "low", "high")
 
     index = _index(classes)
-    common = index.groupBy("entry").agg(F.min("id").alias("first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    common = index.groupBy("entry").agg(F.count("*").alias("members")).where("members > 1")
     shared = saved(index.join(common, "entry"), "shared")
+    weights = shared.groupBy("id").agg(F.sum("members").alias("weight"))
+    centres = shared.join(weights, "id").groupBy("entry").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("first"))
 
-    def confirmed(pairs: DataFrame, turn: str) -> DataFrame:
-        """The pairs (a, b) that are linked, by their full sets."""
-        pairs = saved(pairs, f"pairs-{turn}")
-        wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"wanted-{turn}")
-        texts = rows.join(wanted, "id", "left_semi")
+    def full_sets(ids: DataFrame, turn: str) -> DataFrame:
+        """(id, shingles) of the classes in ``ids``."""
 
         def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, sets in _word_sets(batches, words):
+            for key, sets in _word_sets(batches, words):
                 n = np.fromiter(map(len, sets), np.int64, len(sets))
-                yield pa.record_batch([ids, lists_of(np.concatenate(sets).view(np.int64), n, pa.int64())], ["id", "shingles"])
+                yield pa.record_batch([key, lists_of(np.concatenate(sets).view(np.int64), n, pa.int64())], ["id", "shingles"])
+
+        texts = rows.join(saved(ids.distinct(), f"wanted-{turn}"), "id", "left_semi")
+        return saved(texts.mapInArrow(full, "id bigint, shingles array<bigint>"), f"sets-{turn}")
 
-        sets = saved(texts.mapInArrow(full, "id bigint, shingles array<bigint>"), f"sets-{turn}")
+    def confirmed(pairs: DataFrame, sets: DataFrame, turn: str) -> DataFrame:
+        """The pairs (a, b) that are linked, by their full sets."""
         both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
         both = both.select("a", "b", F.size("of_a").alias("na"), F.size("of_b").alias("nb"), F.size(F.array_intersect("of_a", "of_b")).alias("both"))
         linked = both.where(100 * F.col("both").cast("long") >= percent * (F.col("na") + F.col("nb") - F.col("both")))
         return saved(linked.select("a", "b"), f"links-{turn}")
 
-    met = shared.where("id != first").groupBy("id", "first").agg(F.count("*").alias("times"))
+    met = shared.join(centres, "entry").where("id != first").groupBy("id", "first").agg(F.count("*").alias("times"))
     nearest = met.groupBy("id").agg(F.max_by("first", F.struct("times", -F.col("first"))).alias("first"))
     near = nearest.join(facts.alias("x"), "id").join(facts.toDF("first", "n", "low", "high").alias("y"), "first")
-    links = confirmed(near.where(_may_link("x", "y", percent)).select(F.col("id").alias("a"), F.col("first").alias("b")), "first")
+    pairs = saved(near.where(_may_link("x", "y", percent)).select(F.col("id").alias("a"), F.col("first").alias("b")), "pairs-first")
+    links = confirmed(pairs, full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), "first"), "first")
 
     groups = connected_components(links)
     grouped = facts.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
     members = shared.select("entry", "id").join(grouped, "id")
     mixed = members.groupBy("entry").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a < _b").select("entry")
     members = saved(members.join(mixed, "entry"), "members")
-    apart = (F.col("x.entry") == F.col("y.entry")) & (F.col("x.group") < F.col("y.group")) & _may_link("x", "y", percent)
-    pairs = members.alias("x").join(members.alias("y"), apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    links = links.union(confirmed(pairs, "second"))
+    met = (F.col("x.entry") == F.col("y.entry")) & (F.col("x.group") != F.col("y.group")) & _may_link("x", "y", percent)
+    members = saved(members.alias("x").join(members.alias("y"), met, "left_semi"), "suspects")
+    sets = full_sets(members.select("id"), "second")
+    holders = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("_n"), F.min("id").alias("id"))
+    alone = holders.where("_n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    members = saved(members.join(alone, "id", "left").withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0))), "common")
+    enough = (100 + percent) * F.least("x.common", "y.common") >= percent * (F.col("x.n") + F.col("y.n"))
+    pairs = members.alias("x").join(members.alias("y"), met & enough & (F.col("x.id") < F.col("y.id")))
+    pairs = saved(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "pairs-second")
+    links = links.union(confirmed(pairs, sets, "second"))
 
     found = connected_components(links).toDF("class", "component")
     of_sets = classes.select("same", F.col("id").alias("class")).join(found, "class", "left")
