@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.config import new_work_dir
@@ -152,7 +152,7 @@ def _index(classes: DataFrame) -> DataFrame:
     return classes.select("id", "signature").mapInArrow(enter, "entry bigint, id bigint")
 
 
-def _may_link(a: str, b: str, percent: int) -> F.Column:
+def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches of two classes allow the similarity."""
     col = lambda side, name: F.col(f"{side}.{name}")
     sizes = 100 * F.least(col(a, "n"), col(b, "n")) >= percent * F.greatest(col(a, "n"), col(b, "n"))
@@ -238,3 +238,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True)))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest key."""
+    found = near_duplicates(docs, words, percent, key, text)
+    path = f"{new_work_dir(docs.sparkSession, 'near-duplicates')}/dropped"
+    found.where(~F.col("kept")).select(key).write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), key, "left_anti").select(docs.columns)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.config import new_work_dir
-from candlewick.llm import bytepair, minhash, packing, tokenstore
+from candlewick.llm import bytepair, dialogue, minhash, packing, personal, secrets, tokenstore, topk, toxicity, vectors
+from candlewick.llm.spans import labelled, written
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +50,63 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share four fifths of their four-word shingles; one of each group is kept."""
     return minhash.near_duplicates(_documents(spark, folder), words=4, percent=80)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.95 or more; one of each group is kept."""
+    return vectors.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), 0.95)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding, in whole 1024ths."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    whole = rows.where(finite).select("vec_id", scaled.alias("x"))
+    return topk.top_inner_products(whole.where("vec_id % 100 = 0"), whole, 10)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity by a model that a fifth of the labels is held out from."""
+    docs = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~_held_out())
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the common kinds, and all spans."""
+    base, kinds = personal.KINDS[:4], personal.KINDS
+    found = personal.personal_spans(_documents(spark, folder))
+    listed = lambda names: written(F.concat(*[labelled(k, k, i) for i, k in enumerate(names)]))
+    return found.select(
+        "doc_id",
+        *[F.size(k).cast("long").alias(f"n_{k}") for k in base],
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(kinds).alias("spans"),
+    )
+
+
+def _is(kind: str) -> Callable[[Column], Column]:
+    return lambda x: x["kind"] == kind
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts, a digest of those that stand alone, and all spans."""
+    found = secrets.find_secrets(_documents(spark, folder), keep=("doc_id",))
+    base = F.filter("secrets", lambda x: x["kind"].isin(*secrets.ALONE))
+    return found.select(
+        F.col("doc.doc_id").alias("doc_id"),
+        *[F.size(F.filter("secrets", _is(k))).cast("long").alias(f"n_{k}") for k in secrets.ALONE],
+        F.sha2(written(base).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
+
+
+def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training dialogue of each of its speakers, with what to train on."""
+    return dialogue.rotate_perspectives(spark.read.parquet(f"{folder}/conversations.parquet"))
