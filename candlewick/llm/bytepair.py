@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.pretokenize import slice_bounds
+from candlewick.llm.pretokenize import slice_bounds, slice_hashes
 
 #: Slices kept by a worker; the cache starts anew beyond it, which changes no result.
 CACHED_SLICES = 1 << 20
@@ -92,19 +92,23 @@ class SliceEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text)."""
-        joined, starts, ends, counts = slice_bounds(texts)
-        slices = [joined[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        new = [s for s in dict.fromkeys(slices) if s not in self.known]
-        if new and len(self.known) + len(new) > CACHED_SLICES:
+        joined, points, starts, ends, counts = slice_bounds(texts)
+        # Slices of equal 64-bit hash are one: only the different ones become strings.
+        _, first, which = np.unique(slice_hashes(points, starts, ends), return_index=True, return_inverse=True)
+        slices = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        parts = list(map(self.known.get, slices))
+        new = [i for i, part in enumerate(parts) if part is None]
+        if len(self.known) + len(new) > CACHED_SLICES:
             self.known.clear()
-            new = list(dict.fromkeys(slices))
-        for s, ids in zip(new, self.encode_new(new), strict=True):
-            self.known[s] = np.array(ids, "<u4").tobytes()
-        parts = list(map(self.known.__getitem__, slices))
+        for i, ids in zip(new, self.encode_new([slices[i] for i in new]), strict=True):
+            parts[i] = self.known[slices[i]] = np.array(ids, "<u4").tobytes()
+        held = np.frombuffer(b"".join(parts), "<u4")
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        begins = (np.cumsum(sizes) - sizes)[which]
+        sizes = sizes[which]
         before = np.concatenate([[0], np.cumsum(sizes)])
-        of_texts = before[np.concatenate([[0], np.cumsum(counts)])]
-        return np.frombuffer(b"".join(parts), "<u4"), np.diff(of_texts)
+        ids = held[np.arange(before[-1]) + np.repeat(begins - before[:-1], sizes)]
+        return ids, np.diff(before[np.concatenate([[0], np.cumsum(counts)])])
 
 
 @cache

@@ -86,8 +86,28 @@ def _contraction_ends(classes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(constant[composed] == CONTRACTED)
 
 
-def slice_bounds(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
-    """(joined text, slice starts, slice ends, number of slices of each text).
+_BASE = 0x9E3779B97F4A7C15
+
+
+@cache
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2 to the 64."""
+    first = lambda x: np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, x, np.uint64))])
+    return first(_BASE), first(pow(_BASE, -1, 1 << 64))
+
+
+def slice_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice, from running sums over the whole text."""
+    values = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD1B54A32D192ED03)
+    values ^= values >> np.uint64(32)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    power, inverse = _powers(1 << (len(points) - 1).bit_length())
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(values * power[: len(points)])])
+    return (sums[ends] - sums[starts]) * inverse[starts]
+
+
+def slice_bounds(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(joined text, its code points, slice starts, slice ends, number of slices of each text).
 
     Starts and ends are code point positions in the joined text.
     """
@@ -119,4 +139,4 @@ def slice_bounds(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndar
     first = at[token]
     last = np.append(at[1:], len(group))[token]
     counts = np.diff(np.searchsorted(first, breaks), prepend=0)
-    return joined, first, last, counts
+    return joined, points, first, last, counts
