@@ -27,6 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlewick.config import new_work_dir
 from candlewick.llm.bytepair import library_encoder, text_chunks
 
 #: An empty skippable frame: magic number 0x184D2A50 and length 0. All its bytes are ASCII.
@@ -135,9 +136,12 @@ def read_store(spark: SparkSession, path: str, keys: list[int] | None = None, ke
                     )
 
     in_order = Window.orderBy(F.col("first").asc_nulls_first(), "path")  # a row for each file
+    totals = f"{new_work_dir(spark, 'tokens')}/totals"
     before = files.mapInArrow(sizes, "path string, first bigint, n bigint").select(
         "path", (F.sum("n").over(in_order) - F.col("n")).alias("_before")
     )
+    before.write.parquet(totals)  # its size is then known, and the documents stay where they are if it is small
+    before = spark.read.parquet(totals)
     found = files.mapInArrow(documents, "path string, key bigint, start bigint, n_tokens bigint, tokens binary")
     return found.join(before, "path").select(
         F.col("key").alias(key), (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "tokens"
