@@ -12,8 +12,11 @@
    groups, and then only classes of different groups meet. Copies that were each changed a little
    so find their common origin at once, and are not compared with one another.
 5. A shingle that no other class of the second turn has cannot be shared. Where such shingles alone
-   rule out the similarity, two classes do not meet; this spares the many texts that differ from one
-   origin, and from one another, by a little too much.
+   rule out the similarity, two classes do not meet. Nor do they if their parity maps differ too
+   much: a map tells for each of ``PARITIES`` residues whether the set has an odd number of such
+   shingles, and every place where two maps differ stands for a shingle that only one set has. Both
+   tests are exact, and spare the many texts that differ from one origin, and so from one another,
+   by a little too much.
 6. Every pair that meets and whose sizes and signatures allow the similarity is confirmed or
    refused on the full sets.
 
@@ -41,6 +44,7 @@ POSITIONS = CHUNKS * WIDTH
 #: Of the 128 bits that two sketches (two bits of each of 64 positions) are compared in, so many may
 #: differ. At similarity 0.8 the mean is 12.8 and the standard deviation 4.1.
 MOST_DIFFERENT = 36
+PARITIES = 1024
 #: Documents hashed at once.
 ROWS = 200
 
@@ -190,18 +194,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     centres = shared.join(weights, "id").groupBy("entry").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("first"))
 
     def full_sets(ids: DataFrame, turn: str) -> DataFrame:
-        """(id, shingles) of the classes in ``ids``."""
+        """(id, shingles, parity) of the classes in ``ids``."""
 
         def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for key, sets in _word_sets(batches, words):
                 n = np.fromiter(map(len, sets), np.int64, len(sets))
-                yield pa.record_batch([key, lists_of(np.concatenate(sets).view(np.int64), n, pa.int64())], ["id", "shingles"])
+                odd = [np.packbits(np.bincount(s.view(np.int64) & (PARITIES - 1), minlength=PARITIES) & 1) for s in sets]
+                parity = lists_of(np.concatenate(odd).view(np.int64), np.full(len(sets), PARITIES // 64), pa.int64())
+                shingles = lists_of(np.concatenate(sets).view(np.int64), n, pa.int64())
+                yield pa.record_batch([key, shingles, parity], ["id", "shingles", "parity"])
 
         texts = rows.join(saved(ids.distinct(), f"wanted-{turn}"), "id", "left_semi")
-        return saved(texts.mapInArrow(full, "id bigint, shingles array<bigint>"), f"sets-{turn}")
+        return saved(texts.mapInArrow(full, "id bigint, shingles array<bigint>, parity array<bigint>"), f"sets-{turn}")
 
     def confirmed(pairs: DataFrame, sets: DataFrame, turn: str) -> DataFrame:
         """The pairs (a, b) that are linked, by their full sets."""
+        sets = sets.select("id", "shingles")
         both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
         both = both.select("a", "b", F.size("of_a").alias("na"), F.size("of_b").alias("nb"), F.size(F.array_intersect("of_a", "of_b")).alias("both"))
         linked = both.where(100 * F.col("both").cast("long") >= percent * (F.col("na") + F.col("nb") - F.col("both")))
@@ -223,8 +231,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     sets = full_sets(members.select("id"), "second")
     holders = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("_n"), F.min("id").alias("id"))
     alone = holders.where("_n = 1").groupBy("id").agg(F.count("*").alias("alone"))
-    members = saved(members.join(alone, "id", "left").withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0))), "common")
-    enough = (100 + percent) * F.least("x.common", "y.common") >= percent * (F.col("x.n") + F.col("y.n"))
+    maps = [F.get("parity", F.lit(i)).alias(f"parity_{i}") for i in range(PARITIES // 64)]
+    members = members.join(alone, "id", "left").join(sets.select("id", *maps), "id")
+    members = saved(members.withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0))), "common")
+    differ = sum(F.bit_count(F.col(f"x.parity_{i}").bitwiseXOR(F.col(f"y.parity_{i}"))) for i in range(PARITIES // 64))
+    sizes = F.col("x.n") + F.col("y.n")
+    enough = ((100 + percent) * F.least("x.common", "y.common") >= percent * sizes) & ((100 + percent) * differ <= (100 - percent) * sizes)
     pairs = members.alias("x").join(members.alias("y"), met & enough & (F.col("x.id") < F.col("y.id")))
     pairs = saved(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "pairs-second")
     links = links.union(confirmed(pairs, sets, "second"))
