@@ -7,7 +7,6 @@ result sinks, streaming checkpoints) place them under the folder the cluster nam
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -17,7 +16,9 @@ UTC = "UTC"
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Run date and time expressions of this session in UTC."""
+    """Run date and time expressions of this session in UTC, and take JSON objects that repeat a key."""
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
@@ -45,11 +46,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of ``name``."""
     path = f"{shared_root(spark)}/candlewick/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    storage, folder = file_system(spark, path)
+    storage.mkdirs(folder)
     return path
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """(Hadoop file system, Hadoop path) of ``path``: reaches any storage that Spark reads."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def local_session(app: str = "candlewick", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session with the settings this library expects (UTC, AQE, no UI)."""
     spark = (

@@ -6,9 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_END = "end of text"
+
+
 def parsed(text: Column) -> Column:
-    """The text as an untyped JSON value (variant), null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The text as an untyped JSON value (variant), null when it is not one valid JSON document.
+
+    The parser stops at the end of a document and ignores what follows. So the text is parsed as the
+    first of two array elements: the second is only found in its place if nothing else follows.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:
@@ -16,10 +25,6 @@ def is_object(variant: Column) -> Column:
     return F.coalesce(F.try_variant_get(variant, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
-def is_array(variant: Column) -> Column:
-    return F.coalesce(F.try_variant_get(variant, "$", "array<variant>").isNotNull(), F.lit(False))
-
-
 def kind(text: Column) -> Column:
     """'null' for SQL null, 'bad_json' for invalid text, 'object', or 'other' JSON."""
     v = parsed(text)

@@ -42,8 +42,8 @@ def _wire_schema() -> T.StructType:
         else:
             dtype = T.DoubleType()
         fields.append(T.StructField(name, dtype))
-    fields.append(T.StructField(_CORRUPT, T.StringType()))
-    return T.StructType(fields)
+    candle = T.StructField("candle", T.StructType(fields))
+    return T.StructType([candle, T.StructField("ended", T.BooleanType()), T.StructField(_CORRUPT, T.StringType())])
 
 
 CANDLE_SCHEMA = T.StructType(
@@ -57,12 +57,15 @@ CANDLE_SCHEMA = T.StructType(
 def decode_value(value: Column) -> Column:
     """Struct of the 11 candle fields plus ``corrupt`` from a binary or text JSON value."""
     text = value.cast("string")
-    j = F.from_json(text, _wire_schema(), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    # The parser ignores what follows a document; as a field of an object, the text must end where it should.
+    options = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.from_json(F.concat(F.lit('{"candle":'), text, F.lit(',"ended":true}')), _wire_schema(), options)
+    j = whole["candle"]
     times = {n: timetext.parse_utc(j[n]) for n in ("open_time", "close_time")}
     bad_time = F.lit(False)
     for n in ("open_time", "close_time"):
         bad_time = bad_time | (j[n].isNotNull() & times[n].isNull())
-    corrupt = F.when(value.isNull(), F.lit(False)).otherwise(j[_CORRUPT].isNotNull() | bad_time)
+    corrupt = F.when(value.isNull(), F.lit(False)).otherwise(whole[_CORRUPT].isNotNull() | j.isNull() | F.coalesce(~whole["ended"], F.lit(True)) | bad_time)
     fields = [(times[n] if n in times else j[n]).alias(n) for n in CANDLE_FIELDS]
     return F.struct(*fields, corrupt.alias("corrupt"))
 

@@ -31,7 +31,7 @@ def publishable(messages: DataFrame) -> DataFrame:
         F.lit(0).alias("partition"),
         "offset",
         "message_id",
-        F.to_json(F.try_parse_json("content")).alias("value"),
+        F.to_json(jsontext.parsed(F.col("content"))).alias("value"),
         F.col("published_at").alias("timestamp"),
     )
 

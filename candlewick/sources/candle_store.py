@@ -8,11 +8,10 @@ row only when its offset is greater, so merging a replayed batch changes nothing
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.config import file_system
 from candlewick.operators.decode import CANDLE_FIELDS, newest_versions, valid_candles
 
 KEYS = ["stream_id", "open_time"]
@@ -39,20 +38,19 @@ def merge_candles(store: DataFrame | None, records: DataFrame) -> DataFrame:
     return merged.select(*KEYS, *cols, versions)
 
 
-def _versions(root: str) -> list[int]:
-    local = root.removeprefix("file:")
-    if not os.path.isdir(local):
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions under ``root``; a root that exists and can't be listed raises an error."""
+    storage, folder = file_system(spark, root)
+    if not storage.exists(folder):
         return []
-    found = []
-    for name in os.listdir(local):
-        if name.startswith("v=") and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+    written = [x.getPath() for x in storage.listStatus(folder) if x.getPath().getName().startswith("v=")]
+    done = spark._jvm.org.apache.hadoop.fs.Path
+    return sorted(int(p.getName()[2:]) for p in written if storage.exists(done(p, "_SUCCESS")))
 
 
 def read_store(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest committed version (below ``before`` when given); None for an empty store."""
-    vs = [v for v in _versions(root) if before is None or v < before]
+    vs = [v for v in _versions(spark, root) if before is None or v < before]
     return spark.read.parquet(f"{root}/v={vs[-1]}") if vs else None
 
 
