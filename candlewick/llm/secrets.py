@@ -33,7 +33,7 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: tuple[str, ...] | No
     (start, order, stop, kind) in this order.
 
     A null text has none. Weak parts are linked by a join on (row, stretch of ``SCOPE`` characters),
-    which holds few parts however long the text is. The spans are first written to the shared folder.
+    which holds few parts however long the text is.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "secrets")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("doc"), F.col(text).alias("text"))
@@ -50,18 +50,15 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: tuple[str, ...] | No
         order = F.lit(list(KINDS).index(kind)).alias("order")
         return F.transform(kind, lambda x: F.struct(x["start"].alias("start"), order, x["stop"].alias("stop"), F.lit(kind).alias("kind")))
 
-    parts = rows.select(
-        F.monotonically_increasing_id().alias("row"),
-        "doc",
-        F.concat(*map(named, ALONE)).alias("sure"),
-        F.concat(*map(named, NEEDED)).alias("weak"),
-    )
+    found = rows.select("doc", F.concat(*map(named, ALONE)).alias("sure"), F.concat(*map(named, NEEDED)).alias("weak"))
+    # Few rows have weak parts. Only these are written, so that both sides of the join see the same ones.
+    parts = found.where(F.size("weak") > 0).withColumn("row", F.monotonically_increasing_id())
     parts.write.parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts")
 
     role = F.create_map(*[F.lit(x) for pair in KINDS.items() for x in pair])
     stretch = lambda at: F.floor(at / SCOPE)
-    near = parts.where(F.size("weak") > 0).select("row", F.explode(F.concat("sure", "weak")).alias("part"))
+    near = parts.select("row", F.explode(F.concat("sure", "weak")).alias("part"))
     near = near.select("row", stretch(F.col("part.start")).alias("at"), F.col("part.start").alias("there"), role[F.col("part.kind")].alias("role"))
     weak = parts.select("row", F.explode("weak").alias("span"))
     weak = weak.withColumn("at", F.explode(F.sequence(stretch(F.col("span.start") - SCOPE), stretch(F.col("span.stop") + SCOPE))))
@@ -71,7 +68,9 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: tuple[str, ...] | No
     linked = roles.where(F.size(F.array_except(needed[F.col("span.kind")], "roles")) == 0)
     linked = linked.groupBy("row").agg(F.collect_list("span").alias("linked"))
     every = F.concat("sure", F.coalesce("linked", F.slice("weak", 1, 0)))
-    return parts.join(linked, "row", "left").select("doc", F.array_sort(every).alias("secrets"))
+    tied = parts.join(linked, "row", "left").select("doc", every.alias("secrets"))
+    untied = found.where(F.size("weak") == 0).select("doc", F.col("sure").alias("secrets"))
+    return untied.union(tied).select("doc", F.array_sort("secrets").alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
