@@ -27,6 +27,9 @@ CACHED_SLICES = 1 << 20
 CHUNK = 1 << 20
 #: Slices of more bytes are merged through a heap.
 LONG_SLICE = 256
+#: Slices of up to so many bytes are merged together.
+SHORT_SLICE = 64
+NO_PAIR = 1 << 60
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,17 +44,16 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[piece]]
     if len(piece) > LONG_SLICE:
         return _merge_long(piece, ranks)
-    none = 1 << 60
     parts = [piece[i : i + 1] for i in range(len(piece))]
-    pairs = [ranks.get(piece[i : i + 2], none) for i in range(len(piece) - 1)]
-    while pairs and (best := min(pairs)) < none:
+    pairs = [ranks.get(piece[i : i + 2], NO_PAIR) for i in range(len(piece) - 1)]
+    while pairs and (best := min(pairs)) < NO_PAIR:
         i = pairs.index(best)
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
         del pairs[i]
         if i < len(pairs):
-            pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
+            pairs[i] = ranks.get(parts[i] + parts[i + 1], NO_PAIR)
         if i:
-            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
+            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], NO_PAIR)
     return [ranks[p] for p in parts]
 
 
@@ -83,6 +85,60 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairMerger:
+    """``merge_pairs`` for many short slices at once: each turn merges the next pair of every slice."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        pairs = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = rank
+        self.keys = np.array(sorted(pairs), np.int64)
+        self.merged = np.array([pairs[k] for k in self.keys.tolist()], np.int64)
+
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.merged[at], NO_PAIR)
+
+    def __call__(self, slices: list[str]) -> list[list[int]]:
+        pieces = [s.encode("utf-8", "surrogatepass") for s in slices]
+        found: list = [[self.ranks[p]] if p in self.ranks else merge_pairs(p, self.ranks) if len(p) > SHORT_SLICE else None for p in pieces]
+        short = np.array([i for i, ids in enumerate(found) if ids is None], np.int64)
+        if not len(short):
+            return found
+        ids = self.of_byte[np.frombuffer(b"".join(pieces[i] for i in short), np.uint8)]
+        of = np.repeat(short, [len(pieces[i]) for i in short])
+        ranks = np.full(len(ids), NO_PAIR)
+        inside = np.flatnonzero(of[1:] == of[:-1])
+        ranks[inside] = self._pair_ranks(ids[inside], ids[inside + 1])
+        while len(ids):
+            starts = np.flatnonzero(np.diff(of, prepend=-1))
+            sizes = np.diff(starts, append=len(of))
+            best = np.minimum.reduceat(ranks, starts)
+            for a, n in zip(starts[best == NO_PAIR].tolist(), sizes[best == NO_PAIR].tolist(), strict=True):
+                found[of[a]] = ids[a : a + n]
+            going = np.repeat(best != NO_PAIR, sizes)
+            ids, of, ranks, best = ids[going], of[going], ranks[going], np.repeat(best, sizes)[going]
+            at = np.flatnonzero(ranks == best)
+            at = at[np.diff(of[at], prepend=-1) != 0]  # the leftmost of each slice
+            ids[at] = best[at]
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            at -= np.arange(len(at))
+            ids, of, ranks = ids[kept], of[kept], ranks[kept]
+            near = np.concatenate([at, at[at > 0] - 1])
+            ranks[near] = NO_PAIR
+            near = near[near < len(ids) - 1]
+            near = near[of[near] == of[near + 1]]
+            ranks[near] = self._pair_ranks(ids[near], ids[near + 1])
+        return found
+
+
 class SliceEncoder:
     """Encodes texts slice by slice; ``encode_new`` gives the ids of slices not yet in the cache."""
 
@@ -114,8 +170,7 @@ class SliceEncoder:
 @cache
 def rank_encoder(path: str) -> SliceEncoder:
     """This process's encoder over a rank file."""
-    ranks = read_ranks(path)
-    return SliceEncoder(lambda new: [merge_pairs(s.encode("utf-8", "surrogatepass"), ranks) for s in new])
+    return SliceEncoder(PairMerger(read_ranks(path)))
 
 
 @cache
