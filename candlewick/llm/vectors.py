@@ -75,7 +75,7 @@ class Quantiser:
 
     def probes(self, x: np.ndarray, of: np.ndarray, radius: float) -> list[np.ndarray]:
         """The lists that can hold a vector within ``radius`` of each vector."""
-        far = ((x[:, None, :] - self.centres[None]) ** 2).sum(2) if len(x) < 64 else (x**2).sum(1)[:, None] + (self.centres**2).sum(1) - 2 * x @ self.centres.T
+        far = (x**2).sum(1)[:, None] + (self.centres**2).sum(1) - 2 * x @ self.centres.T
         apart = np.linalg.norm(self.centres[of][:, None, :] - self.centres[None], axis=2)
         to_plane = (far - far[np.arange(len(x)), of][:, None]) / np.maximum(2 * apart, 1e-12)
         near = to_plane <= radius + 1e-6
