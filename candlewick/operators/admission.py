@@ -2,13 +2,14 @@
 that key fall in the last ``window`` seconds. A call exactly one window old has expired, and
 rejected calls use no quota, so the decision is a recurrence, not a window count.
 
-Scale plan. A key's calls split into *sessions* at quiet gaps of at least one window: every
-admitted call before such a gap has expired after it, so sessions are independent. Session
-starts are found from per-(key, window-bucket) first and last call times, a small
-partial-aggregate table, so no step collects one key in one task. Sessions are then
+Scale plan. Time is cut into buckets of one window. If a key makes at most ``limit`` calls in
+a bucket and the one before it, every call of the bucket is admitted whatever came earlier:
+the bucket is *calm* and stands alone. Only runs of busy buckets need the recurrence, and a
+run starts from the calls of the calm bucket before it, replayed as a warm-up. The runs come
+from per-(key, bucket) counts, a small partial-aggregate table. Calm buckets and busy runs are
 hash-partitioned, sorted within partitions, and folded in order by ``mapInPandas`` with at
-most ``limit`` timestamps of state; a task streams its sorted rows through the fold and
-never materialises a whole session.
+most ``limit`` timestamps of state, so a task never holds a whole run. A key's calls share
+a task only while any two successive buckets hold more than ``limit`` of them.
 """
 
 from __future__ import annotations
@@ -24,19 +25,23 @@ DEFAULT_LIMIT = 100
 DEFAULT_WINDOW_SECONDS = 60
 
 
-def sessions(calls: DataFrame, window_seconds: int, key: str = "client_id") -> DataFrame:
-    """Tag each call with ``_us`` (epoch micros) and ``_session``, the first window bucket of
-    its run of calls without a quiet gap of ``window_seconds`` or more."""
-    w_us = int(window_seconds) * 1_000_000
-    c = calls.withColumn("_us", F.unix_micros("ts")).withColumn("_b", F.floor(F.col("_us") / F.lit(w_us)))
-    buckets = c.groupBy(key, "_b").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
-    prev = buckets.select(key, (F.col("_b") + 1).alias("_b"), F.col("_last").alias("_prev_last"))
-    starts = buckets.join(prev, [key, "_b"], "left").select(
-        key, "_b", (F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") >= F.lit(w_us))).alias("_start")
-    )
-    running = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    tagged = starts.select(key, "_b", F.max(F.when(F.col("_start"), F.col("_b"))).over(running).alias("_session"))
-    return c.join(tagged, [key, "_b"]).drop("_b")
+def sessions(calls: DataFrame, limit: int, window_seconds: int, key: str = "client_id") -> DataFrame:
+    """Tag each call with ``_us`` (epoch micros) and ``_session``, the first bucket of its busy run
+    or its own calm bucket. Calls of the calm bucket before a run appear once more, in that run's
+    session with ``_warm_up`` set."""
+    c = calls.withColumn("_us", F.unix_micros("ts")).withColumn("_b", F.floor(F.col("_us") / F.lit(int(window_seconds) * 1_000_000)))
+    in_order = Window.partitionBy(key).orderBy("_b")
+    follows = F.coalesce(F.lag("_b").over(in_order) == F.col("_b") - 1, F.lit(False))
+    buckets = c.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    busy = buckets.select(key, "_b", (F.col("_n") + F.when(follows, F.lag("_n").over(in_order)).otherwise(0) > limit).alias("_busy"))
+    starts = F.col("_busy") & ~(follows & F.lag("_busy", 1, False).over(in_order))
+    marked = busy.withColumn("_start", starts)
+    run = F.last(F.when(F.col("_start"), F.col("_b")), ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    leads_to = F.when((F.lead("_b").over(in_order) == F.col("_b") + 1) & F.lead("_start").over(in_order), F.col("_b") + 1)
+    own = F.struct(F.when(F.col("_busy"), run).otherwise(F.col("_b")).alias("_session"), F.lit(False).alias("_warm_up"))
+    warm_up = F.when(leads_to.isNotNull(), F.struct(leads_to.alias("_session"), F.lit(True).alias("_warm_up")))
+    tags = marked.select(key, "_b", F.array_compact(F.array(own, warm_up)).alias("_tags"))
+    return c.join(tags, [key, "_b"]).select(*c.columns, F.inline("_tags")).drop("_b")
 
 
 def _fold(limit: int, w_us: int, key: str, out_cols: list[str]):
@@ -60,8 +65,7 @@ def _fold(limit: int, w_us: int, key: str, out_cols: list[str]):
                     flags[i] = True
                 else:
                     flags[i] = False
-            pdf = pdf.assign(admitted=flags)
-            yield pdf[out_cols]
+            yield pdf.assign(admitted=flags).loc[~pdf["_warm_up"].astype(bool), out_cols]
 
     return run
 
@@ -78,7 +82,7 @@ def admit_requests(
         raise ValueError("limit and window must be positive")
     w_us = int(window_seconds) * 1_000_000
     base = calls.select("request_id", key, "ts")
-    tagged = sessions(base, window_seconds, key)
+    tagged = sessions(base, limit, window_seconds, key)
     ordered = tagged.repartition(key, "_session").sortWithinPartitions(key, "_session", "_us", "request_id")
     out_cols = ["request_id", key, "ts", "admitted"]
     schema = f"request_id bigint, {key} string, ts timestamp, admitted boolean"
@@ -109,10 +113,6 @@ def client_rejections(decided: DataFrame) -> DataFrame:
     )
 
 
-# Path segments that name a stream or topic: '/streams/{id}/...' and '/topics/{id}/...'.
-ROUTE_ID_PATTERN = r"^/(streams|topics)/(?!start$)[^/]+(/|$)"
-
-
 def route_of(method, path):
     """``method path`` with the stream id or topic segment replaced by '{id}'."""
     templ = F.regexp_replace(path, r"^/(streams|topics)/(?!start$)([^/]+)(/.*)?$", "/$1/{id}$3")

@@ -28,10 +28,13 @@ def service_dir(service: Column) -> Column:
 
 
 def write_logs(normalized: DataFrame, root: str, mode: str = "append") -> None:
-    """Append normalised entries under ``root`` partitioned by service and arrival day."""
+    """Append normalised entries under ``root`` partitioned by service and arrival day.
+
+    Rebalancing gathers small days into few files and splits a busy service's day over several tasks.
+    """
     out = normalized.select(*STORED, service_dir(F.col("service")).alias("service_dir"))
     (
-        out.repartition("service_dir", "log_date")
+        out.hint("rebalance", "service_dir", "log_date")
         .write.mode(mode)
         .option("timestampFormat", _TS_FORMAT)
         .partitionBy("service_dir", "log_date")
