@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from candlewick.functions import intervals as iv
 from candlewick.operators import admission, decode, feeds, klines, logs, routing
 from candlewick.operators.decode import CANDLE_FIELDS
-from candlewick.sources import logstore
+from candlewick.sources import logstore, topics
 
 FINAL_COLUMNS = [*CANDLE_FIELDS, "offset"]
 
@@ -424,7 +424,10 @@ def start_write_logs(entries, store, checkpoint, name="write_logs", available_no
 
 def start_kline_ingest(pages, registry_requests, candle_table, quarantine, topic_log, checkpoint, name="kline_ingest", available_now=True, processing_time=None):
     """Per batch of landed pages: quarantine unreadable pages and klines, keep candles of
-    active feeds, publish each as UTF-8 JSON to its stream's topic, and record the candles."""
+    active feeds, publish each as UTF-8 JSON to its stream's topic, and record the candles.
+
+    ``topics.read_topics`` reads the published records. A record's offset comes from its page and its
+    place there, so offsets rise with gaps, and a page that lands twice publishes the same records."""
     active = feeds.active_streams(registry_requests)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -432,12 +435,10 @@ def start_kline_ingest(pages, registry_requests, candle_table, quarantine, topic
         bad = k.where(F.col("reason").isNotNull())
         raw = F.when(F.col("page_problem").isNotNull(), F.col("body")).otherwise(F.to_json("element"))
         bad.select("ingest_seq", "symbol", "interval", "position", "reason", raw.alias("raw")).write.mode("overwrite").parquet(f"{quarantine}/batch={epoch_id}")
-        good = feeds.filter_active(k.where("valid").select("stream_id", "ingest_seq", "position", *CANDLE_FIELDS), active)
-        good.write.mode("overwrite").parquet(f"{candle_table}/batch={epoch_id}")
-        published = decode.encode_candles(good, keep=("stream_id", "ingest_seq", "position"))
-        published.select(F.col("stream_id").alias("topic"), F.encode("stream_id", "UTF-8").alias("key"), "value", "ingest_seq", "position").write.mode(
-            "overwrite"
-        ).parquet(f"{topic_log}/batch={epoch_id}")
+        good = feeds.filter_active(k.where("valid").select("stream_id", "ingest_seq", "position", "fetched_at", *CANDLE_FIELDS), active)
+        good.drop("fetched_at").write.mode("overwrite").parquet(f"{candle_table}/batch={epoch_id}")
+        published = decode.encode_candles(good, keep=("stream_id", "ingest_seq", "position", "fetched_at"))
+        topics.as_records(published).write.mode("overwrite").parquet(f"{topic_log}/batch={epoch_id}")
         k.unpersist()
 
     return _writer(pages, name, checkpoint, "append", available_now, processing_time).foreachBatch(write).start()
