@@ -97,15 +97,6 @@ def nests(source: str, target: str) -> bool:
     return (_origin_us(target) - _origin_us(source)) % (s * _MICROS) == 0
 
 
-def by_interval(interval_col: Column, build) -> Column:
-    """A CASE over all 15 interval codes: ``build(code)`` gives the expression per code."""
-    expr = None
-    for code in INTERVALS:
-        branch = build(code)
-        expr = F.when(interval_col == F.lit(code), branch) if expr is None else expr.when(interval_col == F.lit(code), branch)
-    return expr
-
-
 def _param(interval_col: Column, values: dict) -> Column:
     table = F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v))])
     return F.try_element_at(table, interval_col)
@@ -161,24 +152,3 @@ def bucket_index_for(start: Column | str, interval_col: Column) -> Column:
     day = F.date_from_unix_date(F.floor(us / F.lit(_DAY_US)).cast("int"))
     month = (F.year(day) * 12 + F.month(day)).cast("long")
     return F.when(interval_col == F.lit(MONTH), month).otherwise(fixed)
-
-
-def bucket_index(start: Column | str, interval: str) -> Column:
-    """Ordinal of the bucket starting at ``start``: consecutive buckets differ by one."""
-    check_interval(interval)
-    start = _col(start)
-    if interval == MONTH:
-        day = F.date_from_unix_date(F.floor(F.unix_micros(start) / F.lit(_DAY_US)).cast("int"))
-        return (F.year(day) * 12 + F.month(day)).cast("long")
-    size = INTERVAL_SECONDS[interval] * _MICROS
-    return F.floor((F.unix_micros(start) - F.lit(_origin_us(interval))) / F.lit(size)).cast("long")
-
-
-def previous_start(start: Column | str, interval: str) -> Column:
-    """Start of the bucket before the one starting at ``start``."""
-    check_interval(interval)
-    start = _col(start)
-    if interval == MONTH:
-        day = F.date_from_unix_date(F.floor(F.unix_micros(start) / F.lit(_DAY_US)).cast("int"))
-        return F.timestamp_micros(F.unix_date(F.add_months(day, -1)).cast("long") * F.lit(_DAY_US))
-    return F.timestamp_micros(F.unix_micros(start) - F.lit(INTERVAL_SECONDS[interval] * _MICROS))

@@ -46,14 +46,6 @@ def _wire_schema() -> T.StructType:
     return T.StructType([candle, T.StructField("ended", T.BooleanType()), T.StructField(_CORRUPT, T.StringType())])
 
 
-CANDLE_SCHEMA = T.StructType(
-    [
-        T.StructField(n, T.TimestampType() if n in ("open_time", "close_time") else T.LongType() if n == "trades" else T.DoubleType())
-        for n in CANDLE_FIELDS
-    ]
-)
-
-
 def decode_value(value: Column) -> Column:
     """Struct of the 11 candle fields plus ``corrupt`` from a binary or text JSON value."""
     text = value.cast("string")

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from candlewick.functions import jsontext, timetext
 from candlewick.functions.logs import ERROR_SEVERITY, display, severity
 
-STORED_COLUMNS = ["service", "level", "message", "timestamp", "metadata", "received_at", "log_date"]
-
 
 def normalize_logs(entries: DataFrame) -> DataFrame:
     """Default a null or empty timestamp to the arrival time (naive UTC ISO text) and null
