@@ -16,7 +16,11 @@ from candlewick.llm.spans import with_spans
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{16,}+"
-BARE = r"(?<![A-Za-z0-9+/_.=-])(?=[a-z+/]*+[A-Z0-9])(?=[A-Z0-9+/]*+[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_.=-])"
+#: ``=`` may stand before the characters and punctuation on both sides, but none that joins them to a longer name or path.
+BARE = (
+    r"(?<![A-Za-z0-9+/])(?<![A-Za-z0-9+/][_.-])(?=[a-z+/]*+[A-Z0-9])(?=[A-Z0-9+/]*+[a-z])"
+    r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/]|[_.=-]++[A-Za-z0-9+/])"
+)
 LOGIN = r"""(?i:client_id|username|user|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]++"""
 ENDPOINT = r"""(?:https?|jdbc:[a-z]++|postgres|mysql|mongodb)://[^\s"'<>]++"""
 
@@ -59,11 +63,14 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: tuple[str, ...] | No
     role = F.create_map(*[F.lit(x) for pair in KINDS.items() for x in pair])
     stretch = lambda at: F.floor(at / SCOPE)
     near = parts.select("row", F.explode(F.concat("sure", "weak")).alias("part"))
-    near = near.select("row", stretch(F.col("part.start")).alias("at"), F.col("part.start").alias("there"), role[F.col("part.kind")].alias("role"))
+    near = near.select("row", "part", stretch(F.col("part.start")).alias("at"), role[F.col("part.kind")].alias("role"))
     weak = parts.select("row", F.explode("weak").alias("span"))
     weak = weak.withColumn("at", F.explode(F.sequence(stretch(F.col("span.start") - SCOPE), stretch(F.col("span.stop") + SCOPE))))
-    within = F.col("there").between(F.col("span.start") - SCOPE, F.col("span.stop") + SCOPE)
-    roles = weak.join(near, ["row", "at"]).where(within).groupBy("row", "span").agg(F.collect_set("role").alias("roles"))
+    within = F.col("part.start").between(F.col("span.start") - SCOPE, F.col("span.stop") + SCOPE)
+    # A login name of 40 characters is not its own password.
+    alike = F.col("span.kind").isin("bare", "login") & F.col("part.kind").isin("bare", "login")
+    itself = alike & (F.col("part.start") < F.col("span.stop")) & (F.col("span.start") < F.col("part.stop"))
+    roles = weak.join(near, ["row", "at"]).where(within & ~itself).groupBy("row", "span").agg(F.collect_set("role").alias("roles"))
     needed = F.create_map(*[x for kind, all_of in NEEDED.items() for x in (F.lit(kind), F.array(*map(F.lit, all_of)))])
     linked = roles.where(F.size(F.array_except(needed[F.col("span.kind")], "roles")) == 0)
     linked = linked.groupBy("row").agg(F.collect_list("span").alias("linked"))
