@@ -1,7 +1,7 @@
 """Secrets in texts, with credentials of several parts linked where their parts stand together.
 
 A password assignment, an access key or a long hexadecimal number is a secret by itself. A bare
-run of 40 characters, a login name or an address is not: it is reported only if the parts that
+run of 40 characters, a short assigned value, a login name or an address is not: it is reported only if the parts that
 make it a credential stand within ``SCOPE`` characters. Everything is a column expression or join.
 """
 
@@ -25,10 +25,17 @@ LOGIN = r"""(?i:client_id|username|user|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9
 ENDPOINT = r"""(?:https?|jdbc:[a-z]++|postgres|mysql|mongodb)://[^\s"'<>]++"""
 
 #: Kinds in the order in which spans of one start are listed, and the part each plays.
-KINDS = {"assign": "secret", "access": "identifier", "hex": "secret", "bare": "secret", "login": "identifier", "endpoint": "endpoint"}
+KINDS = {"assign": "secret", "access": "identifier", "hex": "secret", "bare": "secret", "login": "identifier", "endpoint": "endpoint", "short": "secret"}
 ALONE = ("assign", "access", "hex")
-#: The parts that must stand near a weak one.
-NEEDED = {"bare": ("identifier",), "login": ("secret",), "endpoint": ("identifier", "secret")}
+#: The parts that must stand near a weak one: all of one of these sets.
+NEEDED = {
+    "bare": [("identifier",)],
+    "login": [("secret",)],
+    "endpoint": [("identifier", "secret")],
+    "short": [("identifier",), ("endpoint",)],
+}
+#: Characters from which on an assigned value is a secret by itself.
+LONG = 12
 SCOPE = 200
 
 
@@ -43,7 +50,8 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: tuple[str, ...] | No
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("doc"), F.col(text).alias("text"))
     assigned = F.col("text").rlike("(?i:passw|secret|token|api_?key)")
     rows = with_spans(rows, "assign", ASSIGN, assigned)
-    rows = rows.withColumn("assign", F.filter("assign", lambda x: F.length(F.regexp_extract(x["match"], ASSIGN, 1)) >= 12))
+    is_long = lambda x: F.length(F.regexp_extract(x["match"], ASSIGN, 1)) >= LONG
+    rows = rows.withColumn("short", F.filter("assign", lambda x: ~is_long(x))).withColumn("assign", F.filter("assign", is_long))
     rows = with_spans(rows, "access", ACCESS, F.contains("text", F.lit("AKIA")))
     rows = with_spans(rows, "hex", HEX)
     rows = with_spans(rows, "bare", BARE, F.col("text").rlike("[A-Za-z0-9+/]{40}"))
@@ -71,8 +79,8 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: tuple[str, ...] | No
     alike = F.col("span.kind").isin("bare", "login") & F.col("part.kind").isin("bare", "login")
     itself = alike & (F.col("part.start") < F.col("span.stop")) & (F.col("span.start") < F.col("part.stop"))
     roles = weak.join(near, ["row", "at"]).where(within & ~itself).groupBy("row", "span").agg(F.collect_set("role").alias("roles"))
-    needed = F.create_map(*[x for kind, all_of in NEEDED.items() for x in (F.lit(kind), F.array(*map(F.lit, all_of)))])
-    linked = roles.where(F.size(F.array_except(needed[F.col("span.kind")], "roles")) == 0)
+    needed = F.create_map(*[x for kind, sets in NEEDED.items() for x in (F.lit(kind), F.array(*[F.array(*map(F.lit, s)) for s in sets]))])
+    linked = roles.where(F.exists(needed[F.col("span.kind")], lambda all_of: F.size(F.array_except(all_of, "roles")) == 0))
     linked = linked.groupBy("row").agg(F.collect_list("span").alias("linked"))
     every = F.concat("sure", F.coalesce("linked", F.slice("weak", 1, 0)))
     tied = parts.join(linked, "row", "left").select("doc", every.alias("secrets"))
