@@ -253,8 +253,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest key."""
-    found = near_duplicates(docs, words, percent, key, text)
-    path = f"{new_work_dir(docs.sparkSession, 'near-duplicates')}/dropped"
-    found.where(~F.col("kept")).select(key).write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), key, "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of near duplicates, the one with the smallest key.
+
+    Of rows that repeat a key and its text one stays. Rows without a key all stay.
+    """
+    found = near_duplicates(docs, words, percent, key, text).where(F.col(key).isNotNull())
+    path = f"{new_work_dir(docs.sparkSession, 'near-duplicates')}/marked"
+    marked = found.groupBy(key).agg(F.min("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1")
+    marked.write.parquet(path)
+    marked = docs.sparkSession.read.parquet(path)
+    single = docs.join(marked, key, "left_anti").select(docs.columns)
+    repeated = docs.join(marked.where("kept"), key, "left_semi").select(docs.columns)
+    return single.union(repeated.dropDuplicates([key, text]))

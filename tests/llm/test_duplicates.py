@@ -48,6 +48,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_leave_one_document(spark):
+    rows = [(1, "a b c d e f", "x"), (2, "A b c d e f", "x"), (3, "another text", "y"), (4, None, "z")]
+    docs = spark.createDataFrame([*rows, *rows, (None, "a b c d e f", "x"), (None, "a b c d e f", "x")], "doc_id long, text string, source string")
+    left = minhash.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], rows[2], rows[3], *[(None, "a b c d e f", "x")] * 2], key=str)
+
+
 def test_vectors_equal_brute_force(spark):
     make = np.random.default_rng(1)
     base = make.normal(size=(60, 16))
