@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.functions import timetext
+from candlewick.functions import jsontext, timetext
 
 # The candle's 11 fields, in the order exchanges send them.
 CANDLE_FIELDS = [
@@ -30,6 +30,7 @@ CANDLE_FIELDS = [
 PRICE_FIELDS = ["open", "high", "low", "close", "volume", "quote_volume", "taker_buy_base", "taker_buy_quote"]
 VALUE_FIELDS = ["open", "high", "low", "close", "volume", "quote_volume", "trades", "taker_buy_base", "taker_buy_quote"]
 _CORRUPT = "_corrupt_record"
+_FLAT_OBJECT = r"\A\s*\{[^{}]*\}\s*\z"
 
 
 def _wire_schema() -> T.StructType:
@@ -49,6 +50,8 @@ def _wire_schema() -> T.StructType:
 def decode_value(value: Column) -> Column:
     """Struct of the 11 candle fields plus ``corrupt`` from a binary or text JSON value."""
     text = value.cast("string")
+    # An object without further braces ends at its own. Another text could go on after its object, so it is parsed alone first.
+    text = F.when(text.rlike(_FLAT_OBJECT) | jsontext.parsed(text).isNotNull(), text)
     # The parser ignores what follows a document; as a field of an object, the text must end where it should.
     options = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     whole = F.from_json(F.concat(F.lit('{"candle":'), text, F.lit(',"ended":true}')), _wire_schema(), options)

@@ -40,6 +40,9 @@ def test_kind_of_text(spark, text, kind):
         (GOOD, False, 2.5),
         (GOOD + " junk", True, None),
         (GOOD + GOOD, True, None),
+        (GOOD + ',"x":1', True, None),
+        ('1,"candle":' + GOOD, True, None),
+        (GOOD.replace("3}", '3,"note":{"text":"}"}}'), False, 2.5),
         ("", True, None),
         ("  ", True, None),
         (GOOD.replace('"', "'"), True, None),
