@@ -72,12 +72,26 @@ def register_feeds(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def feed_state_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Current status of each registered feed after replaying admitted stop/pause/resume calls."""
+def _registered_and_calls(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(stream_id, requested_at) of the registered feeds, and the admitted API calls."""
     reg = feeds.registry(_admitted_requests(spark, root)).select("stream_id", "requested_at")
     decided = admission.admit_requests(load(spark, root, "api_requests")).where("admitted").select("request_id")
-    calls = load(spark, root, "api_requests").join(decided, "request_id", "left_semi")
-    return feeds.replay_status(reg, calls)
+    return reg, load(spark, root, "api_requests").join(decided, "request_id", "left_semi")
+
+
+def feed_state_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Current status of each registered feed after replaying admitted stop/pause/resume calls."""
+    return feeds.replay_status(*_registered_and_calls(spark, root))
+
+
+def feed_control_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether pausing and stopping worked: each topic's records by the status its feed had when they came."""
+    return feeds.control_audit(load(spark, root, "topic_records"), *_registered_and_calls(spark, root))
+
+
+def feed_stream_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each active feed has final candles, and how far behind it is."""
+    return feeds.stream_coverage(feeds.active_streams(load(spark, root, "feed_requests")), load(spark, root, "topic_records"))
 
 
 def route_to_subscribers(spark: SparkSession, root: str) -> DataFrame:
