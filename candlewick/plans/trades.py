@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import candles, indicators, trades
+from candlewick.operators import candles, indicators, market, trades
 from candlewick.sources.tables import load
 
 
@@ -103,3 +103,13 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def heavy_hitter_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Symbols with more than a tenth of each day's trade rows."""
     return trades.heavy_hitter_symbols(_trades(spark, root), 0.1)
+
+
+def rolling_24h_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Last price, change, extremes and volume of each symbol over the 24 hours before every whole hour."""
+    return market.rolling_ticker(_trades(spark, root), 24)
+
+
+def benchmark_beta(spark: SparkSession, root: str, benchmark: str = "ORVEXUSDT") -> DataFrame:
+    """How strongly each symbol's hourly returns move with those of a benchmark symbol."""
+    return market.benchmark_beta(_trades(spark, root), benchmark)
