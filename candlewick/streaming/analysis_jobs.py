@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators import analyses, decode
+from candlewick.operators.analyses import Analysis
 from candlewick.operators.decode import CANDLE_FIELDS
 from candlewick.streaming.sources import read_landed
 
@@ -34,8 +35,8 @@ def final_candles(records: DataFrame) -> DataFrame:
     return decode.valid_candles(records).groupBy("stream_id", "open_time").agg(newest).select("stream_id", "open_time", "v.*")
 
 
-def start_job(spark: SparkSession, job: Row, records: str, root: str, available_now: bool = True) -> StreamingQuery:
-    """Start one job over the topic records landing in ``records``.
+def start_job(spark: SparkSession, job: Row, records: str, root: str, available_now: bool = True, known: dict[str, Analysis] | None = None) -> StreamingQuery:
+    """Start one job over the topic records landing in ``records``; ``known`` as in ``run_jobs``.
 
     ``job`` is a row of ``analyses.latest_jobs``. The result goes to ``{root}/results/<job>``, the state
     to ``{root}/checkpoints/<job>``; starting the job again with the same ``root`` resumes it.
@@ -45,7 +46,7 @@ def start_job(spark: SparkSession, job: Row, records: str, root: str, available_
     folder = job_folder(job.query_name)
 
     def write(candles: DataFrame, batch_id: int) -> None:
-        result = analyses.job_result(candles, job.analysis_type, job.window_size)
+        result = analyses.job_result(candles, job.analysis_type, job.window_size, known)
         named = result.select(F.lit(job.job_name).alias("job_name"), F.lit(job.query_name).alias("query_name"), *result.columns)
         named.write.mode("overwrite").parquet(f"{root}/results/{folder}")
 
@@ -55,15 +56,19 @@ def start_job(spark: SparkSession, job: Row, records: str, root: str, available_
     return (query.trigger(availableNow=True) if available_now else query).start()
 
 
-def run_jobs(spark: SparkSession, specs: DataFrame, records: str, root: str, at_once: int = 8) -> dict[str, str]:
+def run_jobs(
+    spark: SparkSession, specs: DataFrame, records: str, root: str, at_once: int = 8, known: dict[str, Analysis] | None = None
+) -> dict[str, str]:
     """Run every runnable job over the records that have landed; returns the error of each job that failed.
 
+    The jobs' analyses are looked up among ``known``, by default all registered ones.
+
     ``specs`` has one row per job, and each job is a query of its own, so the specs are read by the
     caller's process. ``at_once`` jobs run together; one that fails leaves the others running.
     """
-    jobs, failed = analyses.runnable(specs).orderBy("query_name").collect(), {}
+    jobs, failed = analyses.runnable(specs, known).orderBy("query_name").collect(), {}
     for i in range(0, len(jobs), at_once):
-        running = [(job.query_name, start_job(spark, job, records, root)) for job in jobs[i : i + at_once]]
+        running = [(job.query_name, start_job(spark, job, records, root, known=known)) for job in jobs[i : i + at_once]]
         for name, query in running:
             try:
                 query.awaitTermination()
