@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.config import new_work_dir
 from candlewick.operators import candles, decode, indicators, quality
-from candlewick.sources import topics
+from candlewick.sources import candle_store, topics
 from candlewick.sources.tables import load
 
 
@@ -64,6 +66,11 @@ def rsi(spark: SparkSession, root: str, period: int = 14) -> DataFrame:
     return indicators.rsi(final_candles(spark, root), period)
 
 
+def ema_analysis(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Exponential moving average of each stream's final closes."""
+    return indicators.ema(final_candles(spark, root), n)
+
+
 def latest_candles(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
     """Newest ``limit`` final candles of each stream, newest first."""
     return candles.latest_candles(final_candles(spark, root), limit)
@@ -101,3 +108,19 @@ def write_results(spark: SparkSession, root: str) -> DataFrame:
     topics.write_result(result, path)
     topics.write_result(keyed_mean(spark, root), path)
     return spark.read.parquet(path)
+
+
+def candle_store_as_of(spark: SparkSession, root: str, moment: dt.datetime = dt.datetime(2026, 4, 18)) -> DataFrame:
+    """The candle store as it stood at ``moment`` (UTC), and what later revisions made of its candles.
+
+    The store is fed month by month. The version before ``moment`` and the records since give its content
+    then; two versions are kept.
+    """
+    records, store = _records(spark, root), f"{new_work_dir(spark, 'candle_store')}/store"
+    month = F.date_format("timestamp", "yyyy-MM")
+    months = [r[0] for r in records.select(month).distinct().orderBy(month).collect()]
+    for version, name in enumerate(months):
+        candle_store.merge_batch(spark, store, records.where(month == name), version)
+    past, latest = candle_store.read_as_of(spark, store, records, moment), candle_store.read_store(spark, store)
+    candle_store.expire_versions(spark, store, keep=2)
+    return candle_store.with_revisions(past, latest)
