@@ -20,6 +20,7 @@ TABLES = [
     "topic_messages",
     "log_entries",
     "analysis_jobs",
+    "daily_candles",
 ]
 
 # Column types of each market table, as DDL, for streaming reads that need a fixed schema.
@@ -33,6 +34,10 @@ SCHEMAS = {
     "topic_messages": "message_id BIGINT, topic STRING, content STRING, published_at TIMESTAMP",
     "log_entries": "service STRING, level STRING, message STRING, timestamp STRING, metadata STRING, received_at TIMESTAMP",
     "analysis_jobs": "job_name STRING, kafka_topic STRING, analysis_type STRING, window_size INT, submitted_at TIMESTAMP",
+    "daily_candles": (
+        "stream_id STRING, open_time TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, close_time TIMESTAMP, "
+        "quote_volume DOUBLE, trades BIGINT, taker_buy_base DOUBLE, taker_buy_quote DOUBLE, finalized_at TIMESTAMP"
+    ),
 }
 
 

@@ -22,6 +22,8 @@ from candlewick.functions import intervals as iv
 from candlewick.operators import admission, decode, feeds, klines, logs, routing
 from candlewick.operators.decode import CANDLE_FIELDS
 from candlewick.sources import logstore, topics
+from candlewick.streaming import months
+from candlewick.streaming.sources import read_table_stream
 
 FINAL_COLUMNS = [*CANDLE_FIELDS, "offset"]
 
@@ -91,6 +93,10 @@ def start_finalize_candles(records, sink, checkpoint, interval="1m", delay_inter
     return w.format("parquet").option("path", sink).start()
 
 
+CANDLE_SCHEMA = (
+    "stream_id STRING, symbol STRING, open_time TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
+    "close_time TIMESTAMP, quote_volume DOUBLE, trades BIGINT, taker_buy_base DOUBLE, taker_buy_quote DOUBLE"
+)
 FINAL_SCHEMA = (
     "stream_id STRING, open_time TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
     "close_time TIMESTAMP, quote_volume DOUBLE, trades BIGINT, taker_buy_base DOUBLE, taker_buy_quote DOUBLE, offset BIGINT"
@@ -99,76 +105,6 @@ FINAL_SCHEMA = (
 
 # ---- candles from a trade stream, any interval including calendar months ------------------
 
-_CANDLE_OUT = (
-    "stream_id STRING, symbol STRING, open_time TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
-    "close_time TIMESTAMP, quote_volume DOUBLE, trades BIGINT, taker_buy_base DOUBLE, taker_buy_quote DOUBLE"
-)
-_CANDLE_STATE = (
-    "open_ts LONG, open_id LONG, open DOUBLE, close_ts LONG, close_id LONG, close DOUBLE, high DOUBLE, low DOUBLE, "
-    "volume DOUBLE, quote_volume DOUBLE, trades LONG, taker_buy_base DOUBLE, taker_buy_quote DOUBLE, end_ms LONG"
-)
-
-
-def _candle_fold(interval: str, venue: str):
-    def fold(key, batches, state):
-        symbol, open_time = key
-        if state.hasTimedOut:
-            s = state.get
-            state.remove()
-            (o_ts, o_id, o, c_ts, c_id, c, hi, lo, vol, qv, n, tb, tq, end_ms) = s
-            yield pd.DataFrame(
-                {
-                    "stream_id": [f"{venue}-{symbol.lower()}-{interval}"],
-                    "symbol": [symbol],
-                    "open_time": [pd.Timestamp(open_time)],
-                    "open": [o],
-                    "high": [hi],
-                    "low": [lo],
-                    "close": [c],
-                    "volume": [vol],
-                    "close_time": [pd.Timestamp(end_ms - 1, unit="ms", tz="UTC")],
-                    "quote_volume": [qv],
-                    "trades": [n],
-                    "taker_buy_base": [tb],
-                    "taker_buy_quote": [tq],
-                }
-            )
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        ts = pdf["_us"].to_numpy(dtype="int64")
-        ids = pdf["trade_id"].to_numpy(dtype="int64")
-        price = pdf["price"].to_numpy(dtype="float64")
-        qty = pdf["qty"].to_numpy(dtype="float64")
-        buy = pdf["taker_buy"].eq(True).to_numpy(dtype=bool)
-        order = np.lexsort((ids, ts))
-        first, last = order[0], order[-1]
-        notional = price * qty
-        part = [
-            int(ts[first]), int(ids[first]), float(price[first]),
-            int(ts[last]), int(ids[last]), float(price[last]),
-            float(price.max()), float(price.min()), float(qty.sum()), float(notional.sum()), int(len(pdf)),
-            float(qty[buy].sum()), float(notional[buy].sum()), int(pdf["_end_ms"].iloc[0]),
-        ]
-        if state.exists:
-            s = list(state.get)
-            if (part[0], part[1]) < (s[0], s[1]):
-                s[0:3] = part[0:3]
-            if (part[3], part[4]) > (s[3], s[4]):
-                s[3:6] = part[3:6]
-            s[6] = max(s[6], part[6])
-            s[7] = min(s[7], part[7])
-            s[8] += part[8]
-            s[9] += part[9]
-            s[10] += part[10]
-            s[11] += part[11]
-            s[12] += part[12]
-            part = s
-        state.update(tuple(part))
-        state.setTimeoutTimestamp(max(int(part[13]) - 1, state.getCurrentWatermarkMs()))
-
-    return fold
-
-
 def _window_spec(interval: str) -> tuple[str, str | None]:
     seconds = iv.INTERVAL_SECONDS[interval]
     # Weekly buckets start on Monday: the epoch fell on a Thursday, four days after one.
@@ -180,14 +116,13 @@ def stream_candles(trades: DataFrame, interval: str, lateness: str = "4 days", v
     minus ``lateness``) reaches its bucket end. Repeated trade ids are dropped within the
     lateness bound; trades without a price are skipped.
 
-    Fixed intervals use Spark's event-time ``window`` aggregate (JVM state, partial
-    aggregation). Calendar months have no fixed length, so they keep a small set of partial
-    aggregates per (symbol, month) in keyed state with an event-time timeout at month end.
+    Trades fold into Spark's event-time windows (JVM state, partial aggregation). Calendar months
+    have no fixed length: see ``start_month_candles``.
     """
     iv.check_interval(interval)
-    t = trades.where(F.col("price").isNotNull()).withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["trade_id"])
     if interval == iv.MONTH:
-        return _stream_month_candles(t, interval, venue)
+        raise ValueError("a month is no fixed window; start_month_candles builds its candles from days")
+    t = trades.where(F.col("price").isNotNull()).withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["trade_id"])
     duration, start_time = _window_spec(interval)
     win = F.window("ts", duration, startTime=start_time) if start_time else F.window("ts", duration)
     order = F.struct(F.col("ts"), F.col("trade_id"))
@@ -221,24 +156,6 @@ def stream_candles(trades: DataFrame, interval: str, lateness: str = "4 days", v
     )
 
 
-def _stream_month_candles(t: DataFrame, interval: str, venue: str) -> DataFrame:
-    start = iv.bucket_start(F.col("ts"), interval)
-    t = t.select(
-        "symbol",
-        start.alias("open_time"),
-        "trade_id",
-        "price",
-        "qty",
-        "taker_buy",
-        "ts",
-        F.unix_micros("ts").alias("_us"),
-        F.unix_millis(iv.bucket_end(start, interval)).alias("_end_ms"),
-    )
-    return t.groupBy("symbol", "open_time").applyInPandasWithState(
-        _candle_fold(interval, venue), _CANDLE_OUT, _CANDLE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
 def start_stream_candles(trades, sink, checkpoint, interval="1h", lateness="4 days", name=None, available_now=True, processing_time=None):
     """Append closed candles to the candle table at ``sink``."""
     out = stream_candles(trades, interval, lateness)
@@ -246,6 +163,23 @@ def start_stream_candles(trades, sink, checkpoint, interval="1h", lateness="4 da
     return w.format("parquet").option("path", sink).start()
 
 
+def start_month_candles(trades, days, sink, checkpoint, lateness="4 days", name="month_candles", available_now=True, processing_time=None):
+    """Append calendar-month candles to the table at ``sink``, each once its month has closed.
+
+    One query folds trades to day candles in the table at ``days``, a second one those to months, so only
+    days, at most 31 a month, reach Python. A month closes with the first day candle of any symbol that
+    ends at its end or later. With ``available_now`` the first query is done before the second starts;
+    otherwise both go on side by side. Returns the second.
+    """
+    spark = trades.sparkSession
+    first = start_stream_candles(trades, days, f"{checkpoint}/days", "1d", lateness, f"{name}-days", available_now, processing_time)
+    if available_now:
+        run_until_done(first)
+    closed = months.months_of_days(read_table_stream(spark, days, CANDLE_SCHEMA))
+    w = _writer(closed, name, f"{checkpoint}/months", "append", available_now, processing_time)
+    return w.format("parquet").option("path", sink).start()
+
+
 # ---- moving average and RSI carried across batches ----------------------------------------
 
 _MA_OUT = "stream_id STRING, open_time TIMESTAMP, close DOUBLE, ma DOUBLE, count INT"
