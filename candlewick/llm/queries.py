@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.config import new_work_dir
-from candlewick.llm import bytepair, dialogue, minhash, packing, personal, secrets, tokenstore, topk, toxicity, vectors
+from candlewick.llm import bytepair, dialogue, minhash, packing, personal, runs, secrets, tokenstore, topk, toxicity, vectors
 from candlewick.llm.spans import labelled, written
 
 
@@ -110,3 +110,21 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as a training dialogue of each of its speakers, with what to train on."""
     return dialogue.rotate_perspectives(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the one with most periods, and digests of all runs and of the text without repeats."""
+    found = runs.periodic_runs(docs)
+    # Runs come by start and period, so the first of equal ones stays.
+    more = lambda r, best: best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"])
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    most = F.aggregate("runs", none, lambda best, r: F.when(more(r, best), r).otherwise(best))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"), "runs", "collapsed").select(
+        "doc_id",
+        "n_runs",
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
