@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.config import new_work_dir
-from candlewick.llm import bytepair, dialogue, minhash, packing, personal, runs, secrets, tokenstore, topk, toxicity, vectors
+from candlewick.llm import bytepair, dialogue, minhash, packing, personal, runs, secrets, tokenstore, topk, toxicity, vectors, whitening
 from candlewick.llm.spans import labelled, written
 
 
@@ -66,6 +66,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return topk.top_inner_products(whole.where("vec_id % 100 = 0"), whole, 10)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings, in whole 64ths, on their 32 strongest uncorrelated components."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000)
+    return whitening.whiten(rows.where(finite).select("vec_id", whole.alias("x")), 32)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
