@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.config import new_work_dir
-from candlewick.llm import bytepair, dialogue, minhash, packing, personal, runs, secrets, tokenstore, topk, toxicity, vectors, whitening
+from candlewick.llm import bytepair, dialogue, minhash, packing, passages, personal, runs, secrets, tokenstore, topk, toxicity, vectors, whitening
 from candlewick.llm.spans import labelled, written
 
 
@@ -52,6 +52,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return minhash.near_duplicates(_documents(spark, folder), words=4, percent=80)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every string of 200 bytes that occurs twice in the corpus; how much went, and a digest of what stays."""
+    found = passages.cut_repeats(_documents(spark, folder), 200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.95 or more; one of each group is kept."""
     return vectors.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), 0.95)
