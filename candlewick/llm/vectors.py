@@ -1,15 +1,13 @@
-"""Near-duplicate embeddings by product quantisation, without losing a link.
-
-Vectors of length one are at most ``sqrt(2 - 2 * cosine)`` apart if their cosine is high enough.
-This radius says what has to be searched:
+"""Near-duplicate embeddings by product quantisation.
 
 1. Equal vectors form a class that is searched once.
-2. Each class goes to the inverted list of its nearest coarse centroid. It probes every list whose
-   region comes within the radius of it, by its distance to the plane between two centroids.
+2. Each class goes to the inverted lists of its nearest coarse centroids. Two vectors meet if they have a
+   list in common. How many lists a vector goes to is found by a trial on pairs whose cosine is just high
+   enough, the hardest ones to find: see PROBED.
 3. A list holds residuals as codes of one byte for each subspace, with the length of the rounding
-   error. A query looks its distances to all codewords up in tables; what lies beyond the radius
-   plus the error is no link.
-4. The rest is decided by the exact cosine in double precision.
+   error. A vector looks its distances to all codewords up in tables; what lies beyond the greatest
+   distance of a link plus the error is none.
+4. The rest is decided by the exact cosine in double precision, in the first list that both have in common.
 
 Lists are searched in cells of bounded size, and a cell returns for each vector its number of
 links and its smallest neighbour by way of others, never the links themselves.
@@ -18,25 +16,36 @@ links and its smallest neighbour by way of others, never the links themselves.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.config import new_work_dir
 from candlewick.llm.components import connected_components
 
-#: Classes that centroids and codewords are fitted to; every class is indexed.
+#: Classes of each length that centroids and codewords are fitted to; every class is indexed.
 FITTED = 20_000
+#: Share of pairs at the least cosine of a link that have to meet; closer ones meet more often.
+PROBED = 0.995
+#: Lists for so many fitted classes, at most one for each root of the number of all classes.
+PER_LIST = 4
 SUBSPACES, CODEWORDS = 8, 256
 #: Vectors of each side in a cell, about.
 CELL = 1500
 
 
+def _far(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances to centres, less the squared length of each vector."""
+    return (centres**2).sum(1) - 2 * x @ centres.T
+
+
 def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin((centres**2).sum(1) - 2 * x @ centres.T, axis=1)
+    return np.concatenate([np.argmin(_far(x[i : i + 1000], centres), axis=1) for i in range(0, len(x), 1000)])
 
 
 def _k_means(x: np.ndarray, k: int, turns: int = 8) -> np.ndarray:
@@ -65,22 +74,17 @@ class Quantiser:
         dims = np.array_split(np.arange(x.shape[1]), min(SUBSPACES, x.shape[1]))
         return Quantiser(centres, dims, [_k_means(rest[:, d], CODEWORDS) for d in dims])
 
-    def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(list, code, length of the rounding error) of each vector."""
-        of = _nearest(x, self.centres)
+    def probes(self, x: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` lists nearest to each vector, in the order of their numbers."""
+        count = min(count, len(self.centres))
+        return np.sort(np.argpartition(_far(x, self.centres), count - 1, axis=1)[:, :count], axis=1)
+
+    def encode(self, x: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(code, length of the rounding error) of each vector in its list ``of``."""
         rest = x - self.centres[of]
         codes = np.stack([_nearest(rest[:, d], w) for d, w in zip(self.dims, self.words, strict=True)], 1)
         kept = np.concatenate([w[codes[:, i]] for i, w in enumerate(self.words)], axis=1)
-        return of, codes.astype(np.uint8), np.linalg.norm(rest - kept, axis=1)
-
-    def probes(self, x: np.ndarray, of: np.ndarray, radius: float) -> list[np.ndarray]:
-        """The lists that can hold a vector within ``radius`` of each vector."""
-        far = (x**2).sum(1)[:, None] + (self.centres**2).sum(1) - 2 * x @ self.centres.T
-        apart = np.linalg.norm(self.centres[of][:, None, :] - self.centres[None], axis=2)
-        to_plane = (far - far[np.arange(len(x)), of][:, None]) / np.maximum(2 * apart, 1e-12)
-        near = to_plane <= radius + 1e-6
-        near[np.arange(len(x)), of] = True
-        return [np.flatnonzero(row) for row in near]
+        return codes.astype(np.uint8), np.linalg.norm(rest - kept, axis=1)
 
     def distances(self, queries: np.ndarray, of: int, codes: np.ndarray) -> np.ndarray:
         """Distances from each query to each coded vector of a list, from lookup tables."""
@@ -91,6 +95,20 @@ class Quantiser:
             total += table[:, codes[:, i]]
         return np.sqrt(np.maximum(total, 0))
 
+    def enough_probes(self, x: np.ndarray, cosine: float) -> int:
+        """To how many lists vectors have to go so that PROBED of the pairs with this cosine meet."""
+        x = x[:2000]
+        aside = np.random.default_rng(9).normal(size=x.shape)
+        aside -= (aside * x).sum(1, keepdims=True) * x
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+        y, count = cosine * x + math.sqrt(max(0.0, 1 - cosine**2)) * aside, 1
+        while count < len(self.centres):
+            a, b = self.probes(x, count), self.probes(y, count)
+            if (a[:, :, None] == b[:, None]).any(axis=(1, 2)).mean() >= PROBED:
+                break
+            count += 1
+        return count
+
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows of doubles, scaled to length one."""
@@ -104,19 +122,25 @@ def _groups(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple
     """Smallest id that each of ``a`` and ``b`` reaches by the links (x, y) between their positions."""
     a, b = a.copy(), b.copy()
     while True:
-        before = a.sum(dtype=np.float64) + b.sum(dtype=np.float64)
+        before = a.copy(), b.copy()
         np.minimum.at(a, x, b[y])
         np.minimum.at(b, y, a[x])
-        if a.sum(dtype=np.float64) + b.sum(dtype=np.float64) == before:
+        if np.array_equal(before[0], a) and np.array_equal(before[1], b):
             return a, b
 
 
+def _meet_here(p: np.ndarray, q: np.ndarray, here: int) -> np.ndarray:
+    """Whether ``here`` is the first list that each pair of rows has in common."""
+    common = (p[:, :, None] == q[:, None]).any(axis=2)
+    return p[np.arange(len(p)), common.argmax(axis=1)] == here
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(key, n_links, component_id, kept) of each vector.
 
-    Two vectors are linked from ``cosine`` on; ``component_id`` is the smallest key that links reach.
-    Vectors that are null, zero or of another length than most, or hold a null or a component that
-    is not finite, link with nothing, and so do vectors without a key. Repeated rows are linked.
+    Two vectors of the same length are linked from ``cosine`` on; ``component_id`` is the smallest key that
+    links reach. Vectors that are null or zero, or hold a null or a component that is not finite, link
+    with nothing, and so do vectors without a key. Repeated rows are linked.
     """
     spark, folder = vectors.sparkSession, new_work_dir(vectors.sparkSession, "vectors")
     radius = math.sqrt(max(0.0, 2 - 2 * cosine))
@@ -125,71 +149,67 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, key: str =
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     usable = rows.where(F.col("id").isNotNull() & F.coalesce(finite, F.lit(False)))
-    classes = usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    size = usable.groupBy(F.size("v").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    alone = rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if size is None:
-        return alone.withColumn("kept", F.lit(True))
-    classes = saved(classes.where(F.size("v") == size.dims), "classes")
-    sample = classes.orderBy(F.xxhash64("id")).limit(FITTED).select("v").toArrow().column(0)
-    quantiser = Quantiser.fit(_matrix(sample), max(1, math.isqrt(classes.count())) if len(sample) == FITTED else math.isqrt(len(sample)))
-
-    def place(batches):
+    classes = saved(usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("size", F.size("v")), "classes")
+    sizes = {r["size"]: r["count"] for r in classes.groupBy("size").count().collect()}
+    by_hash = Window.partitionBy("size").orderBy(F.xxhash64("id"))
+    sample = classes.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= FITTED).select("size", "v").toArrow()
+    models = {}
+    for size, n in sizes.items():
+        x = _matrix(sample.filter(pc.equal(sample.column("size"), size)).column("v"))
+        quantiser = Quantiser.fit(x, max(1, min(math.isqrt(n), len(x) // PER_LIST)))
+        models[size] = quantiser, quantiser.enough_probes(x, cosine)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                x = _matrix(batch.column("v"))
-                of, codes, error = quantiser.encode(x)
-                probes = quantiser.probes(x, of, radius)
-                yield pa.record_batch(
-                    [
-                        *(batch.column(c) for c in ("id", "copies")),
-                        pa.array([r.tobytes() for r in x], pa.binary()),
-                        pa.array(of, pa.int32()),
-                        pa.array([c.tobytes() for c in codes], pa.binary()),
-                        pa.array(error),
-                        pa.array(probes, pa.list_(pa.int32())),
-                    ],
-                    ["id", "copies", "x", "list", "code", "error", "probes"],
-                )
-
-    placed = saved(
-        classes.mapInArrow(place, "id bigint, copies bigint, x binary, list int, code binary, error double, probes array<int>"), "placed"
-    )
-    # How many cells a list has on each side: a row for each centroid.
-    held = placed.groupBy("list").agg(F.ceil(F.count("*") / CELL).cast("int").alias("held"))
-    asked = placed.select(F.explode("probes").alias("list")).groupBy("list").agg(F.ceil(F.count("*") / CELL).cast("int").alias("asked"))
-    cells = saved(held.join(asked, "list"), "cells")
-    part = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    members = placed.join(cells, "list").withColumn("m", part("held")).withColumn("q", every("asked"))
-    queries = placed.withColumn("list", F.explode("probes")).join(cells, "list").withColumn("q", part("asked")).withColumn("m", every("held"))
-    columns = ["list", "m", "q", "id", "copies", "x", "code", "error"]
-    both = members.select(*columns, F.lit(True).alias("member")).union(queries.select(*columns, F.lit(False)))
+            for size in np.unique(whole.column("size").to_numpy()).tolist():
+                quantiser, count = models[size]
+                same = whole.filter(pc.equal(whole.column("size"), size))
+                for at in range(0, same.num_rows, 500):
+                    batch = same.slice(at, 500)
+                    x = _matrix(batch.column("v"))
+                    probes = quantiser.probes(x, count)
+                    for of in probes.T:
+                        codes, error = quantiser.encode(x, of)
+                        columns = {c: batch.column(c) for c in ("id", "copies", "size", "v")}
+                        columns |= {"list": of.astype(np.int32), "code": [c.tobytes() for c in codes], "error": error}
+                        columns["probes"] = [p.tobytes() for p in probes.astype(np.int32)]
+                        yield pa.RecordBatch.from_pydict(columns)
+
+    kind = classes.schema["v"].dataType.simpleString()
+    placed = saved(classes.mapInArrow(place, f"id bigint, copies bigint, size int, v {kind}, list int, code binary, error double, probes binary"), "placed")
+    # A list is cut into blocks, and every two of them meet in a cell: a row for each centroid.
+    blocks = placed.groupBy("size", "list").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = placed.join(blocks, ["size", "list"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
 
     def search(cell: pa.Table) -> pa.Table:
-        member = cell.column("member").to_numpy()
-        theirs, ours = cell.filter(pa.array(member)), cell.filter(pa.array(~member))
+        here, (quantiser, _) = cell.column("list")[0].as_py(), models[cell.column("size")[0].as_py()]
+        alone = cell.column("low")[0].as_py() == cell.column("high")[0].as_py()
+        lower = pc.equal(cell.column("own"), cell.column("low"))
+        ours = cell.filter(lower)
+        theirs = ours if alone else cell.filter(pc.invert(lower))
+        if not len(ours) or not len(theirs):
+            return pa.table({c: pa.array([], pa.int64()) for c in ("id", "links", "least")})
         side = lambda t, c: t.column(c).to_numpy()
-        x, y = (np.frombuffer(b"".join(t.column("x").to_pylist())).reshape(len(t), -1) for t in (ours, theirs))
-        codes = np.frombuffer(b"".join(theirs.column("code").to_pylist()), np.uint8).reshape(len(theirs), -1)
-        found = quantiser.distances(x, cell.column("list")[0].as_py(), codes) <= radius + side(theirs, "error") + 1e-6
-        i, j = np.nonzero(found)
-        for at in range(0, len(i), 100_000):
-            part = slice(at, at + 100_000)
-            found[i[part], j[part]] = np.einsum("ij,ij->i", x[i[part]], y[j[part]]) >= cosine
+        packed = lambda t, c, kind: np.frombuffer(b"".join(t.column(c).to_pylist()), kind).reshape(len(t), -1)
+        x, y = _matrix(ours.column("v")), _matrix(theirs.column("v"))
+        found = quantiser.distances(x, here, packed(theirs, "code", np.uint8)) <= radius + side(theirs, "error") + 1e-6
         a, b = side(ours, "id"), side(theirs, "id")
         found &= a[:, None] != b[None]
         i, j = np.nonzero(found)
-        links = found @ side(theirs, "copies")
-        of_a, of_b = _groups(a, b, i, j)
-        none = np.zeros(len(b), np.int64)
-        return pa.table({"id": np.concatenate([a, b]), "links": np.concatenate([links, none]), "least": np.concatenate([of_a, of_b])})
+        p, q = packed(ours, "probes", np.int32), packed(theirs, "probes", np.int32)
+        for at in range(0, len(i), 100_000):
+            m, n = i[at : at + 100_000], j[at : at + 100_000]
+            found[m, n] = (np.einsum("ij,ij->i", x[m], y[n]) >= cosine) & _meet_here(p[m], q[n], here)
+        i, j = np.nonzero(found)
+        links = [found @ side(theirs, "copies"), np.zeros(len(b), np.int64) if alone else found.T @ side(ours, "copies")]
+        return pa.table({"id": np.concatenate([a, b]), "links": np.concatenate(links), "least": np.concatenate(_groups(a, b, i, j))})
 
-    found = both.groupBy("list", "m", "q").applyInArrow(search, "id bigint, links bigint, least bigint")
+    found = cells.groupBy("size", "list", "low", "high").applyInArrow(search, "id bigint, links bigint, least bigint")
     found = saved(found.where("links > 0 or least < id"), "found")
     components = connected_components(found, "id", "least").toDF("id", "component")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -73,6 +73,28 @@ def test_vectors_equal_brute_force(spark):
     assert vectors.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_two_lengths_and_large_ids(spark):
+    make, large = np.random.default_rng(4), 7 * 10**18
+    base = make.normal(size=(40, 5))
+    chain = np.cumsum(make.normal(size=(30, 12)) * 0.15, axis=0) + 3  # neighbours are close, the ends are not
+    rows = [(large + i, v.tolist()) for i, v in enumerate([*base, *base[::-1], *chain])]
+    expected, unit = {}, lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    for first, x in ((0, np.concatenate([base, base[::-1]])), (80, chain)):
+        near = unit(x) @ unit(x).T >= 0.95
+        np.fill_diagonal(near, False)
+        of = grouped(len(x), np.argwhere(near).tolist())
+        expected |= {large + first + i: (int(near[i].sum()), large + first + of[i]) for i in range(len(x))}
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == expected
+
+
+def test_blocks_of_a_list_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 7)
+    x = np.random.default_rng(2).normal(size=(90, 6)) * 0.02 + 1  # all linked with all
+    got = vectors.near_duplicate_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    assert {(r.n_links, r.component_id) for r in got.collect()} == {(89, 0)}
+
+
 def test_top_products_equal_brute_force(spark):
     x = np.random.default_rng(5).integers(-4, 5, (300, 6))  # many ties
     whole = spark.createDataFrame([*[(i, v.tolist()) for i, v in enumerate(x)], (900, None), (901, [None] * 6)], "vec_id long, x array<long>")
