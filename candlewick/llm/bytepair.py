@@ -9,26 +9,29 @@ tokens' bytes out by these offsets.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.pretokenize import slice_bounds, slice_hashes
 
-#: Slices kept by a worker; the cache starts anew beyond it, which changes no result.
-CACHED_SLICES = 1 << 20
-#: Code points handled at once, unless a single text is longer.
-CHUNK = 1 << 20
+#: Bytes of slices and ids that a worker keeps, about; the cache starts anew beyond it, which changes no result.
+CACHED_BYTES = 40 << 20
+#: Bytes of text handled at once, unless a single text is longer.
+CHUNK = 1 << 18
 #: Slices of more bytes are merged through a heap.
 LONG_SLICE = 256
-#: Slices of up to so many bytes are merged together.
+#: Slices of up to so many bytes are merged together; the cache holds no longer ones.
 SHORT_SLICE = 64
+#: Bytes that an entry of the cache takes besides its slice and ids.
+ENTRY_BYTES = 200
 NO_PAIR = 1 << 60
 
 
@@ -145,6 +148,16 @@ class SliceEncoder:
     def __init__(self, encode_new: Callable[[list[str]], list[list[int]]]):
         self.encode_new = encode_new
         self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def _keep(self, piece: str, ids: bytes) -> None:
+        if len(piece) > SHORT_SLICE:
+            return
+        if self.held > CACHED_BYTES:
+            self.known.clear()
+            self.held = 0
+        self.known[piece] = ids
+        self.held += ENTRY_BYTES + len(piece) + len(ids)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text)."""
@@ -154,10 +167,9 @@ class SliceEncoder:
         slices = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
         parts = list(map(self.known.get, slices))
         new = [i for i, part in enumerate(parts) if part is None]
-        if len(self.known) + len(new) > CACHED_SLICES:
-            self.known.clear()
         for i, ids in zip(new, self.encode_new([slices[i] for i in new]), strict=True):
-            parts[i] = self.known[slices[i]] = np.array(ids, "<u4").tobytes()
+            parts[i] = np.array(ids, "<u4").tobytes()
+            self._keep(slices[i], parts[i])
         held = np.frombuffer(b"".join(parts), "<u4")
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         begins = (np.cumsum(sizes) - sizes)[which]
@@ -186,18 +198,25 @@ def library_encoder(path: str) -> SliceEncoder:
     return SliceEncoder(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
 
 
+def row_ranges(sizes: Iterable[int], limit: int = CHUNK) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose sizes add up to ``limit`` at most; a single larger row has one of its own."""
+    first = end = total = 0
+    for end, size in enumerate(sizes, 1):
+        if end > first + 1 and total + size > limit:
+            yield first, end - 1
+            first, total = end - 1, 0
+        total += size
+    if end > first:
+        yield first, end
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Row ranges of about CHUNK code points with their texts; a null text is an empty one."""
+    """Row ranges of about CHUNK bytes with their texts; a null text is an empty one."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(text).to_pylist()]
-        first = size = 0
-        for i, t in enumerate(texts):
-            if i > first and size + len(t) > CHUNK:
-                yield batch.slice(first, i - first), texts[first:i]
-                first, size = i, 0
-            size += len(t)
-        if first < len(texts):
-            yield batch.slice(first), texts[first:]
+        sizes = pc.binary_length(batch.column(text)).fill_null(0)
+        for a, b in row_ranges(sizes.to_pylist()):
+            rows = batch.slice(a, b - a)
+            yield rows, [t or "" for t in rows.column(text).to_pylist()]
 
 
 def lists_of(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.ListArray:
@@ -216,49 +235,60 @@ def _vocabulary(path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(t for t, _ in tokens), np.uint8), np.cumsum(starts)
 
 
+def _encode(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    encoder, (_, starts) = rank_encoder(ranks_path), _vocabulary(ranks_path)
+    for rows, texts in text_chunks(batches):
+        ids, counts = encoder.encode(texts)
+        ends = np.cumsum(starts[ids + 1] - starts[ids])
+        first = np.concatenate([[0], np.cumsum(counts)])
+        ends -= np.repeat(np.concatenate([[0], ends])[first[:-1]], counts)
+        yield pa.record_batch(
+            [rows.column(0), lists_of(ids, counts, pa.int32()), lists_of(ends, counts, pa.int32())],
+            ["key", "ids", "ends"],
+        )
+
+
+def _decode(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    blob, starts = _vocabulary(ranks_path)
+    for whole in batches:
+        lengths = whole.column("ids").value_lengths().to_numpy()
+        last_ends = np.concatenate([[0], whole.column("ends").flatten().to_numpy()])[np.cumsum(lengths)]
+        decoded_sizes = np.where(lengths > 0, last_ends, 0)
+        for a, b in row_ranges(decoded_sizes.tolist()):
+            batch, counts, sizes = whole.slice(a, b - a), lengths[a:b], decoded_sizes[a:b]
+            ids = batch.column("ids").flatten().to_numpy()
+            ends = batch.column("ends").flatten().to_numpy().astype(np.int64)
+            base = np.concatenate([[0], np.cumsum(sizes)])
+            ends += np.repeat(base[:-1], counts)
+            begins = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
+            shift = np.repeat(starts[ids] - begins, ends - begins)
+            out = blob[np.arange(base[-1]) + shift].tobytes()
+            decoded = pa.array([out[a:b] for a, b in zip(base[:-1].tolist(), base[1:].tolist(), strict=True)], pa.binary())
+            yield pa.record_batch([*batch.columns, decoded], [*batch.schema.names, "decoded"])
+
+
+def _keyed(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, str]:
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return rows, f"key {rows.schema['key'].dataType.simpleString()}, ids array<int>, ends array<int>"
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids, ends): the token ids of each text and the byte offset at which each token ends.
 
     Null and empty texts give empty lists. Repeated rows are encoded each; other columns are left out.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, (_, starts) = rank_encoder(ranks_path), _vocabulary(ranks_path)
-        for rows, texts in text_chunks(batches):
-            ids, counts = encoder.encode(texts)
-            ends = np.cumsum(starts[ids + 1] - starts[ids])
-            first = np.concatenate([[0], np.cumsum(counts)])
-            ends -= np.repeat(np.concatenate([[0], ends])[first[:-1]], counts)
-            yield pa.record_batch(
-                [rows.column(0), lists_of(ids, counts, pa.int32()), lists_of(ends, counts, pa.int32())],
-                ["key", "ids", "ends"],
-            )
-
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"key {kind}, ids array<int>, ends array<int>").withColumnRenamed("key", key)
+    rows, schema = _keyed(docs, key, text)
+    return rows.mapInArrow(lambda batches: _encode(batches, ranks_path), schema).withColumnRenamed("key", key)
 
 
-def decode_documents(encoded: DataFrame, ranks_path: str, key: str = "doc_id") -> DataFrame:
+def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """The rows of ``encode_documents`` with ``decoded``, the bytes that the ids stand for."""
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
+    return encoded.mapInArrow(lambda batches: _decode(batches, ranks_path), f"{fields}, decoded binary")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blob, starts = _vocabulary(ranks_path)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                ids = batch.column("ids").flatten().to_numpy()
-                ends = batch.column("ends").flatten().to_numpy().astype(np.int64)
-                counts = batch.column("ids").value_lengths().to_numpy()
-                last = np.cumsum(counts)
-                sizes = np.where(counts > 0, np.concatenate([[0], ends])[last], 0)
-                base = np.concatenate([[0], np.cumsum(sizes)])
-                ends += np.repeat(base[:-1], counts)
-                begins = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-                shift = np.repeat(starts[ids] - begins, ends - begins)
-                out = blob[np.arange(base[-1]) + shift].tobytes()
-                decoded = pa.array([out[a:b] for a, b in zip(base[:-1].tolist(), base[1:].tolist(), strict=True)], pa.binary())
-                yield pa.record_batch([*batch.columns, decoded], [*batch.schema.names, "decoded"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{fields}, decoded binary")
+def encode_and_decode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, by one worker for each task instead of two."""
+    rows, schema = _keyed(docs, key, text)
+    both = rows.mapInArrow(lambda batches: _decode(_encode(batches, ranks_path), ranks_path), f"{schema}, decoded binary")
+    return both.withColumnRenamed("key", key)

@@ -23,8 +23,7 @@ def _tokenizer(name: str) -> str:
 
 def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; digests of ids and bytes."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    decoded = bytepair.decode_documents(bytepair.encode_documents(_documents(spark, folder), ranks), ranks)
+    decoded = bytepair.encode_and_decode(_documents(spark, folder), _tokenizer("byte_bpe_50k.tiktoken"))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

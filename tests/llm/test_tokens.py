@@ -47,11 +47,27 @@ def test_decoding_gives_the_text_back(docs):
     rows = bytepair.decode_documents(bytepair.encode_documents(docs, RANKS), RANKS).collect()
     texts = [*odd_texts(), ""]
     assert len(rows) == len(texts) + 1
+    assert sorted(rows, key=str) == sorted(bytepair.encode_and_decode(docs, RANKS).collect(), key=str)
     for r in rows:
         assert bytes(r.decoded).decode() == texts[r.doc_id]
         assert not r.ids or r.ends[-1] == len(r.decoded)
 
 
+def test_cache_holds_short_slices_within_its_bytes(monkeypatch):
+    encoder = bytepair.SliceEncoder(lambda new: [[len(s)] for s in new])
+    ids, _ = encoder.encode(["a" * 5000, "short"])
+    assert ids.tolist() == [5000, 5] and list(encoder.known) == ["short"]
+    monkeypatch.setattr(bytepair, "CACHED_BYTES", 1000)
+    for i in range(50):
+        assert encoder.encode([f"a{'b' * i}"])[0].tolist() == [i + 1]
+        assert encoder.held <= 1000 + bytepair.ENTRY_BYTES + 5 * bytepair.SHORT_SLICE and len(encoder.known) < 10
+
+
+def test_rows_are_cut_by_size():
+    assert list(bytepair.row_ranges([], 10)) == []
+    assert list(bytepair.row_ranges([4, 6, 1, 50, 0, 10], 10)) == [(0, 2), (2, 3), (3, 4), (4, 6)]
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     assert bytepair.decode_documents(bytepair.encode_documents(none, RANKS), RANKS).count() == 0
@@ -68,6 +84,11 @@ def test_packing_keeps_every_token_and_leaves_no_gap(docs, ids):
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 64) + 2
 
 
+def test_packing_replaces_columns_of_its_own_names(spark):
+    pieces = spark.createDataFrame([(1, 0, 5, "x", 7)], "doc_id long, piece int, length int, offset string, sequence_id int")
+    assert [tuple(r) for r in packing.pack(pieces, 10).collect()] == [(1, 0, 5, 0, 0)]
+
+
 def test_plan_fills_gaps_exactly():
     plan = packing.plan_packing({7: 2, 3: 3, 2: 2, 1: 2, 10: 4}, 10)
     assert sum(n for _, n in plan) == 7  # 69 tokens in sequences of 10
