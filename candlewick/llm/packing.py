@@ -145,12 +145,12 @@ def pack(pieces: DataFrame, capacity: int = 1024, order: tuple[str, ...] = ("doc
     """``pieces`` with ``sequence_id`` and ``offset``; each sequence is filled from 0 without gaps.
 
     Pieces are told apart by ``length`` and the ``order`` columns; repeated rows get places of their
-    own. A length that is null or outside 1 to ``capacity`` gets null places. The rows are first
-    written to the shared folder, so that every later step sees the same ones.
+    own. A length that is null or outside 1 to ``capacity`` gets null places. Columns that are named like
+    the two new ones are replaced. The rows are first written to the shared folder, so that every later step sees the same ones.
     """
     spark = pieces.sparkSession
     path = f"{new_work_dir(spark, 'packing')}/pieces"
-    pieces.write.parquet(path)
+    pieces.drop("sequence_id", "offset").write.parquet(path)
     stored = spark.read.parquet(path)
     fits = F.col("length").between(1, capacity)
     counts = {r[0]: r[1] for r in stored.where(fits).groupBy("length").count().collect()}  # at most `capacity` rows
