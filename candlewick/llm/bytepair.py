@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from candlewick.llm.pretokenize import slice_bounds, slice_hashes
 
 #: Bytes of slices and ids that a worker keeps, about; the cache starts anew beyond it, which changes no result.
-CACHED_BYTES = 40 << 20
+CACHED_BYTES = 80 << 20
 #: Bytes of text handled at once, unless a single text is longer.
-CHUNK = 1 << 18
+CHUNK = 1 << 20
+#: The same where a task holds ids, their ends and decoded bytes at once.
+ROUND_TRIP = 1 << 18
 #: Slices of more bytes are merged through a heap.
 LONG_SLICE = 256
 #: Slices of up to so many bytes are merged together; the cache holds no longer ones.
@@ -210,11 +212,11 @@ def row_ranges(sizes: Iterable[int], limit: int = CHUNK) -> Iterator[tuple[int,
         yield first, end
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Row ranges of about CHUNK bytes with their texts; a null text is an empty one."""
+def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK, text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Row ranges of about ``limit`` bytes with their texts; a null text is an empty one."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(text)).fill_null(0)
-        for a, b in row_ranges(sizes.to_pylist()):
+        for a, b in row_ranges(sizes.to_pylist(), limit):
             rows = batch.slice(a, b - a)
             yield rows, [t or "" for t in rows.column(text).to_pylist()]
 
@@ -237,7 +239,7 @@ def _vocabulary(path: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
     encoder, (_, starts) = rank_encoder(ranks_path), _vocabulary(ranks_path)
-    for rows, texts in text_chunks(batches):
+    for rows, texts in text_chunks(batches, ROUND_TRIP):
         ids, counts = encoder.encode(texts)
         ends = np.cumsum(starts[ids + 1] - starts[ids])
         first = np.concatenate([[0], np.cumsum(counts)])
@@ -254,7 +256,7 @@ def _decode(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.R
         lengths = whole.column("ids").value_lengths().to_numpy()
         last_ends = np.concatenate([[0], whole.column("ends").flatten().to_numpy()])[np.cumsum(lengths)]
         decoded_sizes = np.where(lengths > 0, last_ends, 0)
-        for a, b in row_ranges(decoded_sizes.tolist()):
+        for a, b in row_ranges(decoded_sizes.tolist(), ROUND_TRIP):
             batch, counts, sizes = whole.slice(a, b - a), lengths[a:b], decoded_sizes[a:b]
             ids = batch.column("ids").flatten().to_numpy()
             ends = batch.column("ends").flatten().to_numpy().astype(np.int64)

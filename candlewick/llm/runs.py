@@ -27,6 +27,8 @@ from candlewick.llm.bytepair import text_chunks
 
 #: Suffixes looked at together.
 BLOCK = 1 << 20
+#: Bytes of text whose suffixes are sorted together, unless a single text is longer.
+TEXTS = 1 << 18
 
 
 def _ranked(keys: np.ndarray) -> np.ndarray:
@@ -135,7 +137,7 @@ def periodic_runs(docs: DataFrame, min_length: int = 24, times: int = 3, key: st
         raise ValueError("a run has at least one word and two periods")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_chunks(batches):
+        for rows, texts in text_chunks(batches, TEXTS):
             known: dict[bytes, int] = {}
             split = [t.encode("utf-8", "surrogatepass").split() for t in texts]
             words = np.array([known.setdefault(w, len(known)) for s in split for w in s], np.int64)
