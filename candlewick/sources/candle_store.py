@@ -41,7 +41,10 @@ def _newer(store: DataFrame | None, valid: DataFrame) -> DataFrame:
 
 def merge_candles(store: DataFrame | None, records: DataFrame) -> DataFrame:
     """The store after upserting a batch of topic records (only valid candles take part)."""
-    newer = _newer(store, valid_candles(records))
+    return _merged(store, _newer(store, valid_candles(records)))
+
+
+def _merged(store: DataFrame | None, newer: DataFrame) -> DataFrame:
     counts = newer.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_added"))
     updates = newest_versions(newer).join(counts, KEYS)
     if store is None:
@@ -113,15 +116,17 @@ def merge_batch(spark: SparkSession, root: str, records: DataFrame, version: int
         return _read_parts(spark, root, {p: f for p, f in held["parts"].items() if p in touched})
 
     # A row for each part of the batch, and of what the store doesn't hold yet.
-    valid = valid_candles(records)
+    valid = valid_candles(records).persist()
     batch = valid.groupBy(part).agg(F.max(F.unix_micros("timestamp")).alias("newest")).collect()
-    touched = {r.part for r in _newer(stored({r.part for r in batch}), valid).select(part).distinct().collect()}
+    newer = _newer(stored({r.part for r in batch}), valid)
+    touched = {r.part for r in newer.select(part).distinct().collect()}
     parts = dict(held["parts"])
     if touched:
         folder = uuid.uuid4().hex
-        merged = merge_candles(stored(touched), records).select("*", part).where(F.col("part").isin(sorted(touched)))
+        merged = _merged(stored(touched), newer).select("*", part)
         merged.repartition("part", "stream_id").write.partitionBy("part").parquet(f"{root}/rows/{folder}")
         parts |= dict.fromkeys(touched, folder)
+    valid.unpersist()
     newest = max([t for t in [held["newest"], *(r.newest for r in batch)] if t is not None], default=None)
     _write_text(spark, f"{root}/versions/{version}.json", json.dumps({"newest": newest, "parts": parts}))
     return sorted(touched)
