@@ -25,6 +25,21 @@ def is_object(variant: Column) -> Column:
     return F.coalesce(F.try_variant_get(variant, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
+def _type_at(variant: Column, name: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(variant, f"$.{name}", "variant"))
+
+
+def text_at(variant: Column, name: str) -> Column:
+    """The object's field ``name`` if it is a JSON string, else null."""
+    return F.when(_type_at(variant, name) == "STRING", F.try_variant_get(variant, f"$.{name}", "string"))
+
+
+def number_at(variant: Column, name: str) -> Column:
+    """The object's field ``name`` as a double if it is a JSON number, else null."""
+    is_number = _type_at(variant, name).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$")
+    return F.when(is_number, F.try_variant_get(variant, f"$.{name}", "double"))
+
+
 def kind(text: Column) -> Column:
     """'null' for SQL null, 'bad_json' for invalid text, 'object', or 'other' JSON."""
     v = parsed(text)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import jsontext, timetext
@@ -60,3 +60,30 @@ def log_stream_mentions(entries: DataFrame) -> DataFrame:
         F.count(F.when(severity(F.col("level")) >= ERROR_SEVERITY, 1)).alias("errors"),
         F.count_distinct("service").alias("services"),
     )
+
+
+def error_kind(message: Column) -> Column:
+    """The last line of a message that holds a word, with '#' for each word that has a digit in it.
+
+    Words are separated by spaces, tabs and carriage returns, and joined by single spaces. So a traceback
+    counts by its final error; a null message is an empty one.
+    """
+    line = F.substring_index(F.rtrim(F.coalesce(message, F.lit("")), F.lit(" \t\r\n")), "\n", -1)
+    words = F.filter(F.split(line, "[ \t\r]+"), lambda w: w != "")
+    return F.array_join(F.transform(words, lambda w: F.when(w.rlike("[0-9]"), F.lit("#")).otherwise(w)), " ")
+
+
+def log_error_groups(entries: DataFrame, new_hours: int = 24) -> DataFrame:
+    """Errors of all services by kind: how many, in how many services, first and last arrival.
+
+    A kind is new if it was first seen less than ``new_hours`` before the newest entry of any severity.
+    """
+    newest = entries.agg(F.max("received_at")).scalar()
+    errors = entries.where(severity(F.col("level")) >= ERROR_SEVERITY)
+    groups = errors.groupBy(error_kind(F.col("message")).alias("kind")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("service").alias("services"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+    )
+    return groups.withColumn("is_new", F.col("first_seen") > newest - F.expr(f"INTERVAL {int(new_hours)} HOURS"))

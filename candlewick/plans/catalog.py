@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from pathlib import Path
 
-from candlewick.plans import feeds, jobs, klines, messages, result_topics, topics, trades
+from candlewick.plans import feeds, history, jobs, klines, messages, result_topics, topics, trades
 
-MODULES = [trades, topics, klines, feeds, messages, jobs, result_topics]
+MODULES = [trades, topics, klines, feeds, messages, jobs, result_topics, history]
 SQL_DIR = Path(__file__).resolve().parent / "sql"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.config import new_work_dir
-from candlewick.operators import logs, messages
+from candlewick.operators import logs, messages, signals
 from candlewick.sources import logstore, topics
 from candlewick.sources.tables import load
 
@@ -61,3 +61,13 @@ def late_log_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def log_stream_mentions(spark: SparkSession, root: str) -> DataFrame:
     return logs.log_stream_mentions(load(spark, root, "log_entries"))
+
+
+def log_error_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of all services in recurring kinds, with those first seen in the last 24 hours marked."""
+    return logs.log_error_groups(load(spark, root, "log_entries"))
+
+
+def signal_outcomes(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Every posted trading signal with its symbol's price then and ``hours`` later."""
+    return signals.signal_outcomes(load(spark, root, "topic_messages"), load(spark, root, "trades"), hours)
