@@ -27,7 +27,6 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.config import new_work_dir
 from candlewick.llm.bytepair import library_encoder, text_chunks
 
 #: An empty skippable frame: magic number 0x184D2A50 and length 0. All its bytes are ASCII.
@@ -35,6 +34,8 @@ SEPARATOR = "P*M\x18\0\0\0\0"
 TABLE_MAGIC = 0x184D2A5E
 #: keyed is 0 for a document without a key.
 ENTRY = np.dtype([("key", "<i8"), ("keyed", "<u4"), ("size", "<u4"), ("tokens", "<u4"), ("crc32", "<u4")])
+#: The table of files; Spark's readers pass over its name when they list the files.
+INDEX = "_index"
 #: Number of frames, version.
 FOOTER = "<II"
 
@@ -70,6 +71,7 @@ def write_store(
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
     packed = ordered.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
     packed.write.option("lineSep", SEPARATOR).text(path)
+    _write_index(docs.sparkSession, path)
 
 
 class StoreFile:
@@ -99,21 +101,35 @@ class StoreFile:
         return np.flatnonzero(np.isin(self.table["key"], list(keys)) & (self.table["keyed"] > 0)).tolist()
 
 
-def read_store(spark: SparkSession, path: str, keys: list[int] | None = None, key: str = "doc_id") -> DataFrame:
-    """(key, start, n_tokens, tokens) of all documents, or of those in ``keys``, from the files in ``path``.
+def _files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(paths)
+    return files.select(F.substring_index("path", "/", -1).alias("file"), "content")
 
-    ``start`` counts the ids of all documents before it in the store. Damaged frames raise an error.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_index(spark: SparkSession, path: str) -> None:
+    """Put a small table beside the files: each one's range of keys, and how many ids lie before it."""
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 table = StoreFile(io.BytesIO(content)).table
-                first = int(table["key"][0]) if len(table) and table["keyed"][0] else None
-                yield pa.RecordBatch.from_pydict(
-                    {"path": [name], "first": pa.array([first], pa.int64()), "n": [int(table["tokens"].sum(dtype=np.int64))]}
-                )
+                keys, n = table["key"][table["keyed"] > 0].tolist(), int(table["tokens"].sum(dtype=np.int64))
+                row = [name, min(keys, default=None), max(keys, default=None), len(keys) < len(table), n]
+                yield pa.record_batch([pa.array([x], t) for x, t in zip(row, kinds, strict=True)], ["file", "first", "last", "unkeyed", "n"])
+
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
+    files = _files(spark, path).mapInArrow(ranges, "file string, first bigint, last bigint, unkeyed boolean, n bigint")
+    in_order = Window.orderBy(F.desc("unkeyed"), "first", "file")  # a row for each file
+    before = (F.sum("n").over(in_order) - F.col("n")).alias("before")
+    files.select("file", "first", "last", before).write.parquet(f"{path}/{INDEX}")
+
+
+def read_store(spark: SparkSession, path: str, keys: list[int] | None = None, key: str = "doc_id") -> DataFrame:
+    """(key, start, n_tokens, tokens) of all documents, or of those in ``keys``, from the files in ``path``.
+
+    ``start`` counts the ids of all documents before it in the store. With ``keys``, only files whose range
+    holds one of them are read, and only their frames unpacked. Damaged frames raise an error.
+    """
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,17 +148,15 @@ def read_store(spark: SparkSession, path: str, keys: list[int] | None = None, ke
                             pa.array(table["tokens"][rows].astype(np.int64)),
                             pa.array([store.tokens(i) for i in rows.tolist()], pa.binary()),
                         ],
-                        ["path", "key", "start", "n_tokens", "tokens"],
+                        ["file", "key", "start", "n_tokens", "tokens"],
                     )
 
-    in_order = Window.orderBy(F.col("first").asc_nulls_first(), "path")  # a row for each file
-    totals = f"{new_work_dir(spark, 'tokens')}/totals"
-    before = files.mapInArrow(sizes, "path string, first bigint, n bigint").select(
-        "path", (F.sum("n").over(in_order) - F.col("n")).alias("_before")
-    )
-    before.write.parquet(totals)  # its size is then known, and the documents stay where they are if it is small
-    before = spark.read.parquet(totals)
-    found = files.mapInArrow(documents, "path string, key bigint, start bigint, n_tokens bigint, tokens binary")
-    return found.join(before, "path").select(
-        F.col("key").alias(key), (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "tokens"
-    )
+    index = spark.read.parquet(f"{path}/{INDEX}")
+    if keys is None:
+        files = _files(spark, path)
+    else:
+        holds = F.exists(F.lit([int(k) for k in keys]).cast("array<bigint>"), lambda k: k.between(F.col("first"), F.col("last")))
+        names = [r.file for r in index.where(holds).select("file").collect()]
+        files = _files(spark, [f"{path}/{name}" for name in names]) if names else _files(spark, path).limit(0)
+    found = files.mapInArrow(documents, "file string, key bigint, start bigint, n_tokens bigint, tokens binary")
+    return found.join(index, "file").select(F.col("key").alias(key), (F.col("start") + F.col("before")).alias("start"), "n_tokens", "tokens")

@@ -104,7 +104,28 @@ def test_store_reads_single_documents(spark, docs, ids, tmp_path):
     for r in every:
         assert r.start == start and np.frombuffer(r.tokens, "<u4").tolist() == [*ids[r.doc_id], 2]
         start += r.n_tokens
-    assert {r.doc_id for r in tokenstore.read_store(spark, path, keys=[5, 7]).collect()} == {5, 7}
+    starts = {r.doc_id: r.start for r in every}
+    assert {r.doc_id: r.start for r in tokenstore.read_store(spark, path, keys=[5, 7]).collect()} == {5: starts[5], 7: starts[7]}
+    assert tokenstore.read_store(spark, path, keys=[-1]).count() == tokenstore.read_store(spark, path, keys=[]).count() == 0
+
+
+def test_store_opens_only_files_with_the_wanted_keys(spark, docs, tmp_path):
+    path = tmp_path / "store"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small a table would be one file
+    tokenstore.write_store(docs, str(path), TOKENIZER)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    last = docs.agg({"doc_id": "max"}).first()[0]
+    held = {r.file: r.first <= last <= r.last for r in spark.read.parquet(f"{path}/{tokenstore.INDEX}").where("first is not null").collect()}
+    assert sorted(held.values())[-2:] == [False, True], held
+    for name in held:
+        if not held[name]:
+            (path / name).write_bytes(b"not a token file")
+    assert [r.doc_id for r in tokenstore.read_store(spark, str(path), keys=[last]).collect()] == [last]
+
+
+def test_store_of_an_empty_table(spark, docs, tmp_path):
+    tokenstore.write_store(docs.limit(0), f"{tmp_path}/store", TOKENIZER)
+    assert tokenstore.read_store(spark, f"{tmp_path}/store").count() == 0
 
 
 def test_damaged_frame_is_refused(spark, docs, tmp_path):
