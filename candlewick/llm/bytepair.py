@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from candlewick.llm.pretokenize import slice_bounds, slice_hashes
 
 #: Bytes of slices and ids that a worker keeps, about; the cache starts anew beyond it, which changes no result.
-CACHED_BYTES = 80 << 20
+CACHED_BYTES = 40 << 20
 #: Bytes of text handled at once, unless a single text is longer.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 #: The same where a task holds ids, their ends and decoded bytes at once.
 ROUND_TRIP = 1 << 18
 #: Slices of more bytes are merged through a heap.
