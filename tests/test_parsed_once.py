@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from candlewick.operators import decode
 from candlewick.sources.klines import explode_pages
 from candlewick.sources.tables import SCHEMAS
 
@@ -13,3 +14,11 @@ def test_only_unreadable_pages_keep_their_text(spark):
     rows = explode_pages(spark.createDataFrame(pages, SCHEMAS["kline_pages"])).collect()
     got = sorted((r.ingest_seq, -1 if r.position is None else r.position, r.body, r.page_problem) for r in rows)
     assert got == [(1, 0, None, None), (1, 1, None, None), (2, -1, "{", "bad_json"), (3, -1, None, "null_body")]
+
+
+def test_a_record_is_parsed_once_for_all_fields_and_filters(spark):
+    records = spark.createDataFrame([("a-1m", 0, 1, None, b'{"open_time": "2026-01-01T00:00:00", "close": 2.0}', AT)], SCHEMAS["topic_records"])
+    valid = decode.valid_candles(records)
+    plan = valid._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert [(r.open_time, r.close) for r in valid.collect()] == [(AT, 2.0)]
