@@ -74,3 +74,18 @@ def test_connected_spans_deliver_once(spark):
     )
     got = routing.broadcast_records(records, subs).select("subscriber_id", "offset").collect()
     assert sorted(map(tuple, got)) == [(1, 0), (1, 1), (1, 2), (1, 5), (1, 6), (1, 7)]
+
+
+def test_a_busy_streams_copies_are_made_under_many_join_keys(spark):
+    records = spark.range(400).select(F.lit("a-1m").alias("stream_id"), F.col("id").alias("offset"))
+    people = spark.createDataFrame([(s, "a-1m") for s in (1, 2, 2, 3)] + [(4, "b-1m")], "subscriber_id long, stream_id string")
+    routed = routing.route_spread(records, people, shards=8)
+    assert sorted((r.subscriber_id, r.offset) for r in routed.collect()) == [(s, i) for s in (1, 2, 3) for i in range(400)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a running stream
+    try:
+        assert routing.route_spread(records, people, shards=8).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
