@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from candlewick.operators import decode
+from candlewick.operators import decode, feeds
 from candlewick.sources.klines import explode_pages
 from candlewick.sources.tables import SCHEMAS
 
@@ -31,3 +31,11 @@ def test_records_of_one_large_file_are_parsed_by_many_tasks(spark):
     plan = decoded._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(topic" in plan.split("from_json")[1]  # the records are dealt before they are parsed
     assert sorted(r.offset for r in decoded.where("valid").collect()) == list(range(50))
+
+
+def test_coverage_parses_the_records_once(spark):
+    rows = [(t, 0, 1, None, b'{"open_time": "2026-01-01T00:00:00", "close": 2.0}', AT + dt.timedelta(seconds=s)) for t, s in (("a-1m", 0), ("b-1m", 30))]
+    active = spark.createDataFrame([("a-1m",), ("c-1m",)], "stream_id string")
+    found = feeds.stream_coverage(active, spark.createDataFrame(rows, SCHEMAS["topic_records"]))
+    assert found._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
+    assert sorted((r.stream_id, r.has_candles, r.candles, r.behind_seconds) for r in found.collect()) == [("a-1m", True, 1, 30.0), ("c-1m", False, 0, None)]
