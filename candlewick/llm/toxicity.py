@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 18
 #: Bytes of a word's beginnings that are weighed besides the whole word; the greatest weight counts.
 STEMS = (4, 5, 6)
+#: Words whose buckets a worker remembers, about; the table starts anew beyond it, which changes no result.
+WORDS = 1 << 18
 #: Labelled texts that the model is fitted to, at most.
 LABELLED = 20_000
 #: Occurrences that the prior gives each word in either kind of text, and the standard errors taken off.
@@ -46,11 +48,11 @@ class _WordBuckets:
 
     def __init__(self):
         self.rows: dict[bytes, int] = {}
-        self.buckets = np.zeros((1 << 12, 1 + len(STEMS)), np.int64)
+        self.buckets = np.zeros((1 << 12, 1 + len(STEMS)), np.int32)
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode("utf-8", "surrogatepass").translate(_PLAIN).split()
-        if len(self.rows) > 1 << 20:
+        if len(self.rows) > WORDS:
             self.rows.clear()
         for w in set(words).difference(self.rows):
             row = self.rows[w] = len(self.rows)
