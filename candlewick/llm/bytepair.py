@@ -9,6 +9,8 @@ tokens' bytes out by these offsets.
 from __future__ import annotations
 
 import base64
+import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
@@ -32,6 +34,8 @@ ROUND_TRIP = 1 << 18
 LONG_SLICE = 256
 #: Slices of up to so many bytes are merged together; the cache holds no longer ones.
 SHORT_SLICE = 64
+#: Slices that the tokenizer library gets in one text.
+TOGETHER = 1000
 #: Bytes that an entry of the cache takes besides its slice and ids.
 ENTRY_BYTES = 200
 NO_PAIR = 1 << 60
@@ -152,14 +156,15 @@ class SliceEncoder:
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def _keep(self, piece: str, ids: bytes) -> None:
-        if len(piece) > SHORT_SLICE:
-            return
-        if self.held > CACHED_BYTES:
+    def _keep(self, pieces: list[str], ids: list[bytes]) -> None:
+        short = {piece: x for piece, x in zip(pieces, ids, strict=True) if len(piece) <= SHORT_SLICE}
+        size = ENTRY_BYTES * len(short) + sum(map(len, short)) + sum(map(len, short.values()))
+        if self.held + size > CACHED_BYTES:
             self.known.clear()
             self.held = 0
-        self.known[piece] = ids
-        self.held += ENTRY_BYTES + len(piece) + len(ids)
+        if size <= CACHED_BYTES:
+            self.known.update(short)
+            self.held += size
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text)."""
@@ -169,10 +174,12 @@ class SliceEncoder:
         slices = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
         parts = list(map(self.known.get, slices))
         new = [i for i, part in enumerate(parts) if part is None]
-        for i, ids in zip(new, self.encode_new([slices[i] for i in new]), strict=True):
-            parts[i] = np.array(ids, "<u4").tobytes()
-            self._keep(slices[i], parts[i])
-        held = np.frombuffer(b"".join(parts), "<u4")
+        pieces = [slices[i] for i in new]
+        merged = [array("I", ids).tobytes() for ids in self.encode_new(pieces)]
+        for i, ids in zip(new, merged, strict=True):
+            parts[i] = ids
+        self._keep(pieces, merged)
+        held = np.frombuffer(b"".join(parts), np.uintc)
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         begins = (np.cumsum(sizes) - sizes)[which]
         sizes = sizes[which]
@@ -193,11 +200,33 @@ def library_encoder(path: str) -> SliceEncoder:
 
     Strings of special tokens in a text are ordinary text.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return SliceEncoder(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    ((line_end,),) = encode(["\n"])
+
+    def merge(slices: list[str]) -> list[list[int]]:
+        """The ids of each slice. Calls cost more than merging, so slices go in together, each on a line of its own.
+
+        A line end is a slice for itself beside text, but not beside white space, which goes in alone.
+        """
+        white = [s[-1].isspace() for s in slices]
+        alone = iter(encode([s for s, w in zip(slices, white, strict=True) if w]))
+        words = [s for s, w in zip(slices, white, strict=True) if not w]
+        lines = encode(["\n".join(words[i : i + TOGETHER]) + "\n" for i in range(0, len(words), TOGETHER)])
+        together = iter([ids[a:b] for ids in lines for a, b in _between(ids, line_end)])
+        return [next(alone if w else together) for w in white]
+
+    return SliceEncoder(merge)
+
+
+def _between(ids: list[int], line_end: int) -> Iterator[tuple[int, int]]:
+    """Where the ids of each line start and end."""
+    ends = np.flatnonzero(np.array(ids) == line_end)
+    return zip([0, *(ends[:-1] + 1).tolist()], ends.tolist(), strict=True)
 
 
 def row_ranges(sizes: Iterable[int], limit: int = CHUNK) -> Iterator[tuple[int, int]]:

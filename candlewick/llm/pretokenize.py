@@ -28,10 +28,11 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0
 @cache
 def code_point_classes() -> np.ndarray:
     """The class of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    classes = np.fromiter(
-        (kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000
-    )
+    categories = "".join(map(unicodedata.category, map(chr, range(0x110000))))  # two letters each
+    major = np.frombuffer(categories.encode(), np.uint8)[::2]
+    classes = np.full(0x110000, OTHER, np.uint8)
+    classes[major == ord("L")] = LETTER
+    classes[major == ord("N")] = NUMBER
     classes[WHITE_SPACE] = WHITE
     classes[ord(" ")] = SPACE
     classes[ord("'")] = APOSTROPHE

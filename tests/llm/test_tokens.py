@@ -63,6 +63,16 @@ def test_cache_holds_short_slices_within_its_bytes(monkeypatch):
         assert encoder.held <= 1000 + bytepair.ENTRY_BYTES + 5 * bytepair.SHORT_SLICE and len(encoder.known) < 10
 
 
+def test_slices_merged_together_get_the_ids_of_each(monkeypatch):
+    slices = ["a", " word", "\n", "'s", " \n\n", "\x1c", "日本", "!", " 5", "\t", "\u2028", "x" * 100]
+    each = [Tokenizer.from_file(TOKENIZER).encode(s, add_special_tokens=False).ids for s in slices]
+    merge = bytepair.library_encoder(TOKENIZER).encode_new
+    for together in (1, 2, 1000):
+        monkeypatch.setattr(bytepair, "TOGETHER", together)
+        assert merge(slices) == each
+    assert merge([]) == [] and merge(["\n"]) == each[2:3]
+
+
 def test_rows_are_cut_by_size():
     assert list(bytepair.row_ranges([], 10)) == []
     assert list(bytepair.row_ranges([4, 6, 1, 50, 0, 10], 10)) == [(0, 2), (2, 3), (3, 4), (4, 6)]
