@@ -93,6 +93,7 @@ def test_a_busy_streams_copies_are_made_under_many_join_keys(spark):
 
 def test_a_busy_streams_copies_are_made_by_many_tasks_in_a_batch_too(spark):
     candles = spark.range(400).select(F.lit("a-1m").alias("stream_id"), F.timestamp_seconds(F.col("id") * 60).alias("open_time"))
+    records = candles.select("*", F.unix_seconds("open_time").alias("offset"), F.lit(1.0).alias("close"), F.lit(_at(5)).alias("timestamp"))
     people = spark.createDataFrame(
         [(1, "a-1m", _at(0), None), (2, "a-1m", _at(0), _at(9)), (2, "a-1m", _at(2), None), (3, "b-1m", _at(0), None)],
         "subscriber_id long, stream_id string, connected_at timestamp, disconnected_at timestamp",
@@ -101,7 +102,7 @@ def test_a_busy_streams_copies_are_made_by_many_tasks_in_a_batch_too(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # these rows are too few for Spark to keep in many partitions
     try:
-        for sent in (routing.route_to_subscribers(candles, people),):
+        for sent in (routing.route_to_subscribers(candles, people), routing.broadcast_records(records, people)):
             made = sent.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("copies")).collect()
             assert sum(r.copies for r in made) == 800 and len(made) > 1
     finally:
