@@ -87,3 +87,23 @@ def test_records_reach_who_is_connected_when_they_are_published(spark):
     got = sorted((r.subscriber_id, r.offset) for r in spark.read.parquet(f"{work}/out").collect())
     # Subscriber 2 came before record 1, though their connection arrived in a later batch.
     assert got == [(1, 0), (1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (2, 4), (4, 4)]
+
+
+def test_connections_and_records_may_come_in_any_order(spark):
+    work = new_work_dir(spark, "test_start_broadcast")
+    at = lambda minute: START + dt.timedelta(minutes=minute)
+    value = json.dumps({"open_time": "2026-01-30T00:00:00", "close": 1.0}).encode()
+    record = lambda offset, minute, stream="s": (stream, 0, offset, None, value, at(minute))
+    parts = [
+        ([record(0, 0), record(1, 9), record(1, 9)], [(1, "s", at(0), at(10)), (3, "S", at(0), None)]),
+        ([record(1, 9), record(2, 10)], [(1, "s", at(5), at(12)), (2, "s", at(8), None)]),  # record 1 comes again
+        ([record(3, 12), record(4, 9000)], []),
+        ([], [(1, "s", at(9), at(13)), (4, "s", at(20), None), (4, "s", at(30), None)]),  # days behind the records
+    ]
+    for records, joined in parts:  # each part is a run of its own on the same checkpoint
+        land(spark, f"{work}/records", "topic_records", records)
+        land(spark, f"{work}/connections", "subscriptions", joined)
+        streams = read_landed(spark, f"{work}/records", "topic_records"), read_landed(spark, f"{work}/connections", "subscriptions")
+        jobs.run_until_done(live.start_broadcast(*streams, f"{work}/out", f"{work}/state"))
+    got = sorted((r.subscriber_id, r.offset) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3), (2, 4), (4, 4)]
