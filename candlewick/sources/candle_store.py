@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from candlewick.config import ensure_utc, file_system
 from candlewick.functions import ids
-from candlewick.operators.decode import CANDLE_FIELDS, newest_versions, valid_candles
+from candlewick.operators.decode import CANDLE_FIELDS, valid_candles
 
 KEYS = ["stream_id", "open_time"]
 STORE_COLUMNS = [*KEYS, *[c for c in CANDLE_FIELDS if c != "open_time"], "offset", "versions"]
@@ -39,14 +39,20 @@ def _newer(store: DataFrame | None, valid: DataFrame) -> DataFrame:
     return valid.join(stored, KEYS, "left").where(F.col("_stored").isNull() | (F.col("offset") > F.col("_stored"))).drop("_stored")
 
 
+def _updates(newer: DataFrame) -> DataFrame:
+    """The newest record of each candle, and how many records there are of it. Records without a stream are left out."""
+    fields = [c for c in [*CANDLE_FIELDS, "offset"] if c not in KEYS]
+    newest = F.max_by(F.struct(*fields), "offset").alias("_newest")
+    found = newer.where(F.col("stream_id").isNotNull()).groupBy(*KEYS).agg(newest, F.count(F.lit(1)).alias("_added"))
+    return found.select(*KEYS, *[F.col("_newest")[c].alias(c) for c in fields], "_added")
+
+
 def merge_candles(store: DataFrame | None, records: DataFrame) -> DataFrame:
     """The store after upserting a batch of topic records (only valid candles take part)."""
-    return _merged(store, _newer(store, valid_candles(records)))
+    return _merged(store, _updates(_newer(store, valid_candles(records))))
 
 
-def _merged(store: DataFrame | None, newer: DataFrame) -> DataFrame:
-    counts = newer.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_added"))
-    updates = newest_versions(newer).join(counts, KEYS)
+def _merged(store: DataFrame | None, updates: DataFrame) -> DataFrame:
     if store is None:
         return updates.withColumnRenamed("_added", "versions").select(*STORE_COLUMNS)
     s, u = store.alias("s"), updates.alias("u")
@@ -118,14 +124,15 @@ def merge_batch(spark: SparkSession, root: str, records: DataFrame, version: int
     # A row for each part of the batch, and of what the store doesn't hold yet.
     valid = valid_candles(records).persist()
     batch = valid.groupBy(part).agg(F.max(F.unix_micros("timestamp")).alias("newest")).collect()
-    newer = _newer(stored({r.part for r in batch}), valid)
-    touched = {r.part for r in newer.select(part).distinct().collect()}
+    updates = _updates(_newer(stored({r.part for r in batch}), valid)).persist()
+    touched = {r.part for r in updates.select(part).distinct().collect()}
     parts = dict(held["parts"])
     if touched:
         folder = uuid.uuid4().hex
-        merged = _merged(stored(touched), newer).select("*", part)
+        merged = _merged(stored(touched), updates).select("*", part)
         merged.repartition("part", "stream_id").write.partitionBy("part").parquet(f"{root}/rows/{folder}")
         parts |= dict.fromkeys(touched, folder)
+    updates.unpersist()
     valid.unpersist()
     newest = max([t for t in [held["newest"], *(r.newest for r in batch)] if t is not None], default=None)
     _write_text(spark, f"{root}/versions/{version}.json", json.dumps({"newest": newest, "parts": parts}))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from candlewick.operators import decode, feeds
+from candlewick.sources import candle_store
 from candlewick.sources.klines import explode_pages
 from candlewick.sources.tables import SCHEMAS
 
@@ -39,3 +40,10 @@ def test_coverage_parses_the_records_once(spark):
     found = feeds.stream_coverage(active, spark.createDataFrame(rows, SCHEMAS["topic_records"]))
     assert found._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
     assert sorted((r.stream_id, r.has_candles, r.candles, r.behind_seconds) for r in found.collect()) == [("a-1m", True, 1, 30.0), ("c-1m", False, 0, None)]
+
+
+def test_a_merge_parses_its_records_once(spark):
+    value = b'{"open_time": "2026-01-01T00:00:00", "close": 2.0}'
+    merged = candle_store.merge_candles(None, spark.createDataFrame([("a-1m", 0, i, None, value, AT) for i in (1, 2)], SCHEMAS["topic_records"]))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
+    assert [(r.offset, r.versions) for r in merged.collect()] == [(2, 2)]
